@@ -53,3 +53,24 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` does).
+
+    Needed when the application is started from a folder that does not hold
+    the package; it zips the installed package once per SparkContext.
+    """
+    import shutil
+    import tempfile
+
+    import framevault
+
+    sc = spark.sparkContext
+    if getattr(sc, "_framevault_shipped", False):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(framevault.__file__)))
+    staging = tempfile.mkdtemp(prefix="framevault-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "framevault"), "zip", root_dir=root, base_dir="framevault")
+    sc.addPyFile(archive)
+    sc._framevault_shipped = True
