@@ -352,13 +352,14 @@ def format_date_days(days: int) -> str:
     return (_EPOCH_DAY + _dt.timedelta(days=days)).isoformat()
 
 
-def compile_json_reader(node, _memo=None):
+def compile_json_reader(node, _memo=None, sort_maps: bool = False):
     """Return ``read(buf, pos) -> (json_text, pos)`` rendering one value.
 
     Rules: NaN and infinities as the strings "NaN", "Infinity", "-Infinity";
     bytes and fixed as standard base64; enums as symbols; a union as its
     branch's value; decimals as numbers at their scale; dates as yyyy-MM-dd;
-    timestamps as yyyy-MM-ddTHH:mm:ss.ffffffZ (UTC).
+    timestamps as yyyy-MM-ddTHH:mm:ss.ffffffZ (UTC). With ``sort_maps`` map
+    entries are ordered by key, giving one text per value for comparisons.
     """
     memo = {} if _memo is None else _memo
     if id(node) in memo:
@@ -433,23 +434,25 @@ def compile_json_reader(node, _memo=None):
             return symbols[i], pos
         return rd
     if t == "array":
-        item = compile_json_reader(node["items"], memo)
+        item = compile_json_reader(node["items"], memo, sort_maps)
         def rd(buf, pos):
             items, pos = _blocks(buf, pos, item)
             return "[" + ",".join(items) + "]", pos
         return rd
     if t == "map":
-        value = compile_json_reader(node["values"], memo)
+        value = compile_json_reader(node["values"], memo, sort_maps)
         def entry(buf, pos):
             raw, pos = _read_bytes(buf, pos)
             v, pos = value(buf, pos)
             return _json_str(bytes(raw).decode("utf-8", "replace")) + ":" + v, pos
         def rd(buf, pos):
             items, pos = _blocks(buf, pos, entry)
+            if sort_maps:
+                items.sort()
             return "{" + ",".join(items) + "}", pos
         return rd
     if t == "union":
-        readers = [compile_json_reader(b, memo) for b in node["branches"]]
+        readers = [compile_json_reader(b, memo, sort_maps) for b in node["branches"]]
         def rd(buf, pos):
             i, pos = read_int(buf, pos)
             if not 0 <= i < len(readers):
@@ -459,7 +462,7 @@ def compile_json_reader(node, _memo=None):
     if t == "record":
         cell = [None]
         memo[id(node)] = cell
-        fields = [(_json_str(f["name"]) + ":", compile_json_reader(f["type"], memo)) for f in node["fields"]]
+        fields = [(_json_str(f["name"]) + ":", compile_json_reader(f["type"], memo, sort_maps)) for f in node["fields"]]
         def rd(buf, pos):
             parts = []
             for prefix, reader in fields:

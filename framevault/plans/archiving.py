@@ -149,8 +149,7 @@ def archive_file_paths(spark: SparkSession, tables_dir: str, minutes: int = 60,
                                  keep=["timestamp"])
     windows = with_windows(classified.filter(F.col("error_class").isNull()), minutes).select(
         "record_name", "schema_md5", "window_start", "dt").distinct()
-    shard_ids = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
-    return windows.crossJoin(F.broadcast(shard_ids)).select(
+    return windows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).select(
         "record_name", "schema_md5", "window_start", "shard",
         archive_dir(F.col("record_name"), F.col("dt")).alias("dir"),
         archive_prefix(F.col("schema_md5")).alias("prefix"),
@@ -203,3 +202,125 @@ def archive_scan(spark: SparkSession, tables_dir: str, record_name: str = "Trans
         "schema_md5", "dt", F.col("transfer_id").cast("bigint"), "from_account", "to_account", "amount", "currency",
         F.col("fx_rate").cast("double"), "created_at", "purpose",
     )
+
+
+def archive_recursive_passthrough(spark: SparkSession, tables_dir: str, record_name: str = "ApprovalStep",
+                                  link_field: str = "next") -> DataFrame:
+    """Recursive approval chains read back from the archive files, whole.
+
+    Files are read by the task-side container reader, which follows the
+    recursion to any depth (Spark's Avro reader would cut it off).
+    """
+    from framevault.operators.decode import record_depth
+    from framevault.sources.archive_files import read_container_json
+
+    files = archive_of(spark, tables_dir).manifest_df(spark).filter(F.col("record_name") == record_name)
+    records = read_container_json(spread(files.select("path")))
+    return records.select("record_json", record_depth(F.col("record_json"), link_field).alias("depth"))
+
+
+def reconcile(source: DataFrame, archived: DataFrame) -> DataFrame:
+    """Differences between two multisets of ``record_name, schema_md5,
+    record_json`` rows: ``side`` is 'missing' when the source has more
+    copies, 'extra' when the archive has more; ``copies`` is the difference.
+
+    Both sides are pre-aggregated to one row per distinct record before the
+    join, so a record repeated many times costs one row per task.
+    """
+    keys = ["record_name", "schema_md5", "record_json"]
+    src = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_src"))
+    arc = archived.groupBy(*keys).agg(F.count(F.lit(1)).alias("_arc"))
+    joined = src.join(arc, keys, "full_outer").select(
+        *keys, (F.coalesce("_src", F.lit(0)) - F.coalesce("_arc", F.lit(0))).alias("_diff"))
+    return joined.filter(F.col("_diff") != 0).select(
+        F.when(F.col("_diff") > 0, "missing").otherwise("extra").alias("side"),
+        "record_name", "schema_md5", "record_json", F.abs("_diff").alias("copies"),
+    )
+
+
+def archived_records_json(spark: SparkSession, manifest: DataFrame) -> DataFrame:
+    """Every record in the manifest's files as ``record_name, schema_md5,
+    record_json`` (maps sorted by key so equal records render equally)."""
+    from framevault.sources.archive_files import read_container_json
+
+    files = manifest.select("path", "record_name", "schema_md5")
+    records = read_container_json(spread(files.select("path")), sort_maps=True)
+    return records.join(F.broadcast(files), "path").select("record_name", "schema_md5", "record_json")
+
+
+def source_records_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid source messages as ``record_name, schema_md5, record_json``."""
+    from framevault.operators.decode import render_json
+    from framevault.operators.frames import valid_records
+
+    registry = table(spark, tables_dir, "schema_versions")
+    valid = valid_records(spread(table(spark, tables_dir, "messages")), registry)
+    return render_json(valid, registry, ["record_name", "schema_md5"], sort_maps=True)
+
+
+def reconcile_source_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records missing from or extra in the archive, per destination."""
+    archive = archive_of(spark, tables_dir)
+    return reconcile(source_records_json(spark, tables_dir), archived_records_json(spark, archive.manifest_df(spark)))
+
+
+def read_typed(spark: SparkSession, archive: Archive, registry: DataFrame, reader_schema: str) -> DataFrame:
+    """All archived versions of the reader schema's record, read through it.
+
+    Spark's Avro reader resolves each file's writer schema to the reader
+    schema (aliases, defaults, promotions). Only versions whose full name is
+    the reader's are read; a reader of another record is rejected.
+    """
+    from framevault.functions import avro_codec
+    from framevault.sources.registry import describe_schemas
+
+    reader = avro_codec.parse_schema(reader_schema)
+    full_name = reader["fullname"]
+    registered = {r["schema_md5"]: r["full_name"] for r in
+                  describe_schemas(registry).filter(F.col("record_name") == reader["name"]).select("schema_md5", "full_name").collect()}
+    if full_name not in registered.values():
+        raise ValueError(f"reader schema {full_name} names no registered record")
+    versions = [md5 for md5 in _versions(spark, archive, reader["name"]) if registered.get(md5) == full_name]
+    parts = [read_version(spark, archive.base, reader["name"], md5, reader_schema=reader_schema) for md5 in versions]
+    if not parts:
+        raise ValueError(f"no archived files for {full_name}")
+    combined = parts[0]
+    for p in parts[1:]:
+        combined = combined.unionByName(p)
+    return combined
+
+
+def read_payments_typed(spark: SparkSession, tables_dir: str, full_name: str = "fin.payments.PaymentMessage") -> DataFrame:
+    """Archived payment messages of every version through the consumer's reader schema."""
+    readers = table(spark, tables_dir, "reader_schemas").filter(F.col("full_name") == full_name).select("schema").collect()
+    if len(readers) != 1:
+        raise KeyError(f"expected one reader schema for {full_name}")
+    typed = read_typed(spark, archive_of(spark, tables_dir), table(spark, tables_dir, "schema_versions"), readers[0]["schema"])
+    return typed.select("payment_id", "account_key", "amount", "currency", "status", "created_at", "value_date",
+                        "reference", "tags", "beneficiary", "memo", "channel", "priority")
+
+
+def archive_profiles_unwindowed(spark: SparkSession, tables_dir: str, schema_id: int = 7) -> DataFrame:
+    """Encode conforming profiles with User schema 7, write them unwindowed
+    with one shard, and read the rows back from the files."""
+    from framevault.operators.encode import encode_bodies
+    from framevault.plans.producing import split_conforming, write_quarantine
+    from framevault.sources.registry import describe_schemas, record_schema_json
+
+    registry = table(spark, tables_dir, "schema_versions")
+    schema = record_schema_json(registry, schema_id)
+    good, bad = split_conforming(table(spark, tables_dir, "profiles"), schema)
+    work = new_work_dir(spark, "profiles-unwindowed")
+    bad.write.mode("overwrite").parquet(os.path.join(work, "quarantine"))
+    dest = describe_schemas(registry).filter(F.col("schema_id") == schema_id).select("record_name", "schema_md5").first()
+    bodies = encode_bodies(spread(good), schema, ["profile_id"])
+    records = bodies.select(
+        F.lit(dest["record_name"]).alias("record_name"), F.lit(dest["schema_md5"]).alias("schema_md5"),
+        F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("timestamp").alias("window_end"),
+        F.lit(None).cast("string").alias("dt"), F.lit(0).cast("long").alias("pane_index"), F.lit(False).alias("is_final"),
+        F.lit(0).alias("shard"), "body",
+    )
+    base = os.path.join(work, "archive")
+    run_archive_write(records, registry, base, os.path.join(work, "manifest"), uuid.uuid4().hex[:8], shards=1)
+    back = read_version(spark, base, dest["record_name"], dest["schema_md5"])
+    return back.select("profile_id", "name", "type", F.col("details.detailsId").alias("details_id"), "email")

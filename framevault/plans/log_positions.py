@@ -62,3 +62,68 @@ def latest_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_offset_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset range, gaps, repeats and time range per topic partition."""
     return offsets.offset_bounds(table(spark, tables_dir, "messages"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names) stating what the jobs above return; the tests compare against it.
+
+TOPIC_SCAN_SQL = """
+SELECT * FROM messages WHERE topic IN ('payments', 'transfers', 'fx-quotes')
+"""
+
+LOG_OFFSET_BOUNDS_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS "rows",
+       count(DISTINCT "offset") AS distinct_offsets,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS gaps,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM messages GROUP BY topic, "partition"
+"""
+
+LATEST_COMMITS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition" ORDER BY commit_ts DESC, "offset" DESC) AS rn,
+         count(*) OVER (PARTITION BY group_id, topic, "partition") AS commits
+  FROM group_offsets)
+SELECT group_id, topic, "partition", "offset", commit_ts, commits FROM ranked WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH bounds AS (SELECT topic, "partition", min("offset") AS log_start, max("offset") + 1 AS log_end
+                FROM messages GROUP BY ALL),
+ranked AS (SELECT group_id, topic, "partition", "offset",
+                  row_number() OVER (PARTITION BY group_id, topic, "partition" ORDER BY commit_ts DESC, "offset" DESC) AS rn
+           FROM group_offsets)
+SELECT r.group_id, r.topic, r."partition", b.log_end, r."offset" AS committed,
+       (r."offset" BETWEEN b.log_start AND b.log_end) AS valid,
+       CASE WHEN r."offset" BETWEEN b.log_start AND b.log_end THEN b.log_end - r."offset" END AS lag
+FROM ranked r JOIN bounds b USING (topic, "partition") WHERE r.rn = 1
+"""
+
+START_OFFSETS_SQL = """
+WITH bounds AS (SELECT topic, "partition", min("offset") AS log_start, max("offset") + 1 AS log_end
+                FROM messages GROUP BY ALL),
+ranked AS (SELECT topic, "partition", "offset",
+                  row_number() OVER (PARTITION BY topic, "partition" ORDER BY commit_ts DESC, "offset" DESC) AS rn
+           FROM group_offsets WHERE group_id = 'archive-writer')
+SELECT b.topic, b."partition",
+       CASE WHEN r."offset" BETWEEN b.log_start AND b.log_end THEN r."offset" ELSE b.log_end END AS start_offset,
+       CASE WHEN r."offset" BETWEEN b.log_start AND b.log_end THEN 'committed' ELSE 'reset' END AS source
+FROM bounds b LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) r USING (topic, "partition")
+"""
+
+READ_FROM_START_OFFSETS_SQL = """
+WITH picked AS (SELECT * FROM messages WHERE topic IN ('payments', 'transfers')),
+bounds AS (SELECT topic, "partition", min("offset") AS log_start, max("offset") + 1 AS log_end
+           FROM picked GROUP BY ALL),
+ranked AS (SELECT topic, "partition", "offset",
+                  row_number() OVER (PARTITION BY topic, "partition" ORDER BY commit_ts DESC, "offset" DESC) AS rn
+           FROM group_offsets WHERE group_id = 'ledger-sync'),
+starts AS (SELECT b.topic, b."partition",
+                  CASE WHEN r."offset" BETWEEN b.log_start AND b.log_end THEN r."offset" ELSE b.log_start END AS start_offset
+           FROM bounds b LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) r USING (topic, "partition"))
+SELECT m.* FROM picked m JOIN starts s USING (topic, "partition") WHERE m."offset" >= s.start_offset
+"""
+
+COMMIT_OFFSETS_SQL = """
+SELECT 'archive-writer' AS group_id, topic, "partition", max("offset") + 1 AS "offset" FROM messages GROUP BY ALL
+"""

@@ -187,8 +187,12 @@ def _filesystem(uri: str):
     return fs, path.rstrip("/")
 
 
-def _file_writer_task(base: str, staging: str, schemas: dict[str, str]):
-    """mapInArrow function: stream sorted rows into one file per path."""
+def _file_writer_task(base: str, staging: str, schemas: dict[str, str], interrupt_after_files: int | None = None):
+    """mapInArrow function: stream sorted rows into one file per path.
+
+    ``interrupt_after_files`` simulates a crash for tests: the task fails
+    while its next file is half written, after that many files were published.
+    """
 
     def write(batches):
         fs, base_path = _filesystem(base)
@@ -198,6 +202,7 @@ def _file_writer_task(base: str, staging: str, schemas: dict[str, str]):
         current_path = None
         meta = None
         done = []
+        published = 0
 
         def finish():
             current.close()
@@ -217,11 +222,15 @@ def _file_writer_task(base: str, staging: str, schemas: dict[str, str]):
                                 ("record_name", "schema_md5", "dt", "window_start", "window_end", "pane_index", "is_final", "shard")}
                     current_path = path
                     current = _FileWriter(fs, staging_path, f"{base_path}/{path}", schemas[keys["schema_md5"][i]])
+                    if interrupt_after_files is not None and len(done) + published >= interrupt_after_files:
+                        current.stream.flush()
+                        raise RuntimeError("archive write interrupted")
                     meta = (f"{base.rstrip('/')}/{path}", keys["record_name"][i], keys["schema_md5"][i], keys["dt"][i],
                             keys["window_start"][i], keys["window_end"][i], keys["pane_index"][i], keys["is_final"][i],
                             keys["shard"][i])
                 current.add(bodies[i])
             if len(done) >= 256:
+                published += len(done)
                 yield _manifest_batch(done)
                 done = []
         if current is not None:
@@ -258,7 +267,7 @@ def destination_schemas(registry: DataFrame) -> dict[str, str]:
 
 
 def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: str, token: str, shards: int = 3,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, interrupt_after_files: int | None = None) -> DataFrame:
     """Write archive files for ``records`` and return the manifest (lazily).
 
     ``records`` holds ``record_name, schema_md5, window_start, window_end,
@@ -274,7 +283,8 @@ def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: s
     n = partitions or records.sparkSession.conf.get("spark.sql.shuffle.partitions")
     shuffled = keyed.repartition(int(n), "path").sortWithinPartitions("path")
     columns = ["path", "record_name", "schema_md5", "dt", "window_start", "window_end", "pane_index", "is_final", "shard", "body"]
-    return shuffled.select(*columns).mapInArrow(_file_writer_task(base, staging, schemas), MANIFEST_SCHEMA)
+    return shuffled.select(*columns).mapInArrow(
+        _file_writer_task(base, staging, schemas, interrupt_after_files), MANIFEST_SCHEMA)
 
 
 def run_archive_write(records: DataFrame, registry: DataFrame, base: str, manifest_path: str, token: str,
@@ -349,4 +359,131 @@ def read_record_counts(spark: SparkSession, base: str, day: str | None = None) -
         F.regexp_extract(path, r"/([^/]+)/(?:dt=[0-9-]+/)?events-[0-9a-f]{32}-[^/]*\.avro$", 1).alias("record_name"),
         F.nullif(F.regexp_extract(path, r"/dt=([0-9-]+)/events-", 1), F.lit("")).alias("dt"),
         F.regexp_extract(path, r"events-([0-9a-f]{32})-", 1).alias("schema_md5"),
+        relative_path(path).alias("relative_path"),
     )
+
+
+def relative_path(path) -> Column:
+    """``<record_name>[/dt=<day>]/events-….avro`` of a full file path or URI."""
+    return F.regexp_extract(path, r"([^/]+/(?:dt=[0-9-]+/)?events-[0-9a-f]{32}-[^/]*\.avro)$", 1)
+
+
+# --------------------------------------------------------------------------
+# Reading container files generically (any schema, recursive ones included)
+# --------------------------------------------------------------------------
+
+
+class _Stream:
+    """Buffered reader over a pyarrow input stream."""
+
+    def __init__(self, stream, chunk: int = 1 << 20):
+        self.stream = stream
+        self.chunk = chunk
+        self.buf = b""
+        self.pos = 0
+
+    def _fill(self, need: int) -> None:
+        while len(self.buf) - self.pos < need:
+            more = self.stream.read(max(self.chunk, need))
+            if not more:
+                raise EOFError("truncated container file")
+            self.buf = self.buf[self.pos:] + more
+            self.pos = 0
+
+    def at_end(self) -> bool:
+        if self.pos < len(self.buf):
+            return False
+        more = self.stream.read(self.chunk)
+        if not more:
+            return True
+        self.buf, self.pos = more, 0
+        return False
+
+    def read(self, n: int) -> bytes:
+        self._fill(n)
+        out = self.buf[self.pos:self.pos + n]
+        self.pos += n
+        return out
+
+    def read_long(self) -> int:
+        from framevault.functions.avro_codec import read_long
+
+        self._fill(1)
+        while True:
+            try:
+                value, end = read_long(self.buf, self.pos)
+                self.pos = end
+                return value
+            except Exception:
+                self._fill(len(self.buf) - self.pos + 1)
+
+
+def iter_container(stream):
+    """Yield ``(schema_json, block_bytes, count)`` for each block of a container file."""
+    import zlib
+
+    s = _Stream(stream)
+    if s.read(4) != b"Obj\x01":
+        raise ValueError("not an Avro container file")
+    meta = {}
+    while True:
+        n = s.read_long()
+        if n == 0:
+            break
+        if n < 0:
+            n = -n
+            s.read_long()
+        for _ in range(n):
+            key = s.read(s.read_long()).decode("utf-8")
+            meta[key] = s.read(s.read_long())
+    sync = s.read(16)
+    schema = meta["avro.schema"].decode("utf-8")
+    codec = meta.get("avro.codec", b"null").decode("utf-8")
+    while not s.at_end():
+        count = s.read_long()
+        size = s.read_long()
+        data = s.read(size)
+        if codec == "deflate":
+            data = zlib.decompress(data, -15)
+        elif codec != "null":
+            raise ValueError(f"unsupported codec {codec}")
+        if s.read(16) != sync:
+            raise ValueError("sync marker mismatch")
+        yield schema, data, count
+
+
+def read_container_json(files: DataFrame, path_column: str = "path", sort_maps: bool = False) -> DataFrame:
+    """Every record of the listed container files as ``path, record_json``.
+
+    Each task streams its files block by block and renders records with the
+    schema embedded in each file (see ``avro_codec.compile_json_reader``);
+    nothing limits nesting depth.
+    """
+    from framevault.functions import avro_codec
+
+    out_schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("record_json", T.StringType())])
+
+    def run(batches):
+        renderers: dict = {}
+        for batch in batches:
+            for uri in batch.column(path_column).to_pylist():
+                fs, path = _filesystem(uri)
+                paths, texts = [], []
+                with fs.open_input_stream(path) as stream:
+                    for schema, data, count in iter_container(stream):
+                        if schema not in renderers:
+                            node = avro_codec.parse_schema(schema)
+                            renderers[schema] = avro_codec.compile_json_reader(node, sort_maps=sort_maps)
+                        render = renderers[schema]
+                        pos = 0
+                        for _ in range(count):
+                            text, pos = render(data, pos)
+                            texts.append(text)
+                        paths.extend([uri] * count)
+                        if len(texts) >= 8192:
+                            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(texts, pa.string())], names=["path", "record_json"])
+                            paths, texts = [], []
+                if texts:
+                    yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(texts, pa.string())], names=["path", "record_json"])
+
+    return files.select(path_column).mapInArrow(run, out_schema)
