@@ -17,6 +17,7 @@ import base64
 import datetime as _dt
 import json
 import math
+import re
 import struct
 from decimal import Decimal
 
@@ -338,7 +339,12 @@ def _json_decimal(unscaled: int, scale: int) -> str:
     return f"{sign}{digits[:-scale]}.{digits[-scale:]}"
 
 
+_NEEDS_ESCAPE = re.compile(r'["\\\x00-\x1f]')
+
+
 def _json_str(s: str) -> str:
+    if _NEEDS_ESCAPE.search(s) is None:
+        return '"' + s + '"'
     return json.dumps(s, ensure_ascii=False)
 
 

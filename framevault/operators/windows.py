@@ -48,21 +48,29 @@ def with_windows(df: DataFrame, minutes: int, ts: str = "timestamp") -> DataFram
     ).withColumn("dt", date_folder(F.col("window_start")))
 
 
-def with_arrival_clock(df: DataFrame, bucket_offsets: int = CLOCK_BUCKET_OFFSETS) -> DataFrame:
+def _bucket(bucket_offsets: int) -> Column:
+    return F.expr(f"offset div {int(bucket_offsets)}")
+
+
+def with_arrival_clock(df: DataFrame, bucket_offsets: int = CLOCK_BUCKET_OFFSETS, log: DataFrame | None = None) -> DataFrame:
     """Add ``clock``: the largest timestamp among rows of the same topic and
     partition with a smaller offset (null when there are none).
 
     This is the watermark a reader of the partition had reached when the row
     arrived. It is computed in offset buckets: a running maximum inside each
-    bucket, plus the maximum over all earlier buckets of the partition (a
-    small table, broadcast back). Repeated rows share an offset and so get
-    the same clock.
+    bucket, plus the maximum over all earlier buckets of the partition. The
+    bucket maxima come from ``log`` (default ``df``), which needs only
+    ``topic, partition, offset, timestamp``; passing the raw log keeps that
+    side a pruned scan. The prefix table has one row per bucket of
+    ``bucket_offsets`` offsets, so its size is bounded and it is broadcast
+    back. Repeated rows share an offset and so get the same clock.
     """
-    bucket = F.floor(F.col("offset") / F.lit(bucket_offsets))
-    rows = df.withColumn("_bucket", bucket)
+    rows = df.withColumn("_bucket", _bucket(bucket_offsets))
     inside = Window.partitionBy("topic", "partition", "_bucket").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_clock_in_bucket", F.max("timestamp").over(inside))
-    bucket_max = rows.groupBy("topic", "partition", "_bucket").agg(F.max("timestamp").alias("_bucket_max"))
+    source = df if log is None else log
+    bucket_max = source.groupBy("topic", "partition", _bucket(bucket_offsets).alias("_bucket")).agg(
+        F.max("timestamp").alias("_bucket_max"))
     earlier = Window.partitionBy("topic", "partition").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = bucket_max.select(
         "topic", "partition", "_bucket", F.max("_bucket_max").over(earlier).alias("_clock_before_bucket")

@@ -16,6 +16,10 @@ def _classified(spark: SparkSession, tables_dir: str, keep=None) -> DataFrame:
     return classify_frames(spread(messages), registry, keep=keep)
 
 
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "messages").select("topic", "partition", "offset", "timestamp")
+
+
 def route_by_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per archive destination (simple record name, fingerprint)."""
     valid = _classified(spark, tables_dir, keep=["topic"]).filter(F.col("error_class").isNull())
@@ -45,14 +49,15 @@ def tumbling_windows(spark: SparkSession, tables_dir: str, minutes: int = 60) ->
 
 
 def classify_lateness(classified: DataFrame, minutes: int = 60, lateness_minutes: int = 60,
-                      bucket_offsets: int = CLOCK_BUCKET_OFFSETS) -> DataFrame:
+                      bucket_offsets: int = CLOCK_BUCKET_OFFSETS, log: DataFrame | None = None) -> DataFrame:
     """Add ``window_start, window_end, clock, timing`` to classified messages.
 
     The clock runs over every message of a topic partition, whatever its
     class, because a reader passes over bad frames too; the timing is only
-    meaningful for valid rows.
+    meaningful for valid rows. ``log`` is the raw message log the classified
+    rows came from, used for the per-bucket maxima without classifying twice.
     """
-    clocked = with_arrival_clock(classified, bucket_offsets)
+    clocked = with_arrival_clock(classified, bucket_offsets, log)
     start = window_start(F.col("timestamp"), minutes)
     return (
         clocked.withColumn("window_start", start)
@@ -65,7 +70,7 @@ def lateness_classification(spark: SparkSession, tables_dir: str, minutes: int =
                             bucket_offsets: int = CLOCK_BUCKET_OFFSETS) -> DataFrame:
     """on_time, late or expired for each valid message, from the arrival clock."""
     classified = _classified(spark, tables_dir, keep=["topic", "partition", "offset", "timestamp"])
-    timed = classify_lateness(classified, minutes, lateness_minutes, bucket_offsets)
+    timed = classify_lateness(classified, minutes, lateness_minutes, bucket_offsets, _log(spark, tables_dir))
     return timed.filter(F.col("error_class").isNull()).select("topic", "partition", "offset", "window_end", "clock", "timing")
 
 
@@ -73,7 +78,8 @@ def expired_rows_report(spark: SparkSession, tables_dir: str, minutes: int = 60,
                         bucket_offsets: int = CLOCK_BUCKET_OFFSETS) -> DataFrame:
     """Per destination and window: messages on time, late, expired, archived."""
     classified = _classified(spark, tables_dir, keep=["topic", "partition", "offset", "timestamp"])
-    timed = classify_lateness(classified, minutes, lateness_minutes, bucket_offsets).filter(F.col("error_class").isNull())
+    timed = classify_lateness(classified, minutes, lateness_minutes, bucket_offsets, _log(spark, tables_dir)).filter(
+        F.col("error_class").isNull())
     return (
         timed.groupBy("record_name", "schema_md5", "window_start")
         .agg(
