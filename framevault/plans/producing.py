@@ -90,3 +90,38 @@ def json_export_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     bodies = encode_bodies(spread(good), schema, ["payment_id"]).withColumn("schema_id", F.lit(PAYMENT_SCHEMA_ID))
     rendered = render_json(bodies, table(spark, tables_dir, "schema_versions"), ["payment_id"], "json")
     return rendered.select("payment_id", "json")
+
+
+# Reference SQL (DuckDB dialect) for the conformance checks above, spelled out
+# for payment schema 5 and User schema 7.
+
+CONFORMANCE_CHECK_PAYMENTS_SQL = """
+SELECT payment_id, v AS violations, len(v) = 0 AS conforms
+FROM (SELECT payment_id, list_sort(list_distinct(list_filter([
+        CASE WHEN payment_id IS NULL THEN 'payment_id' END,
+        CASE WHEN account_key IS NULL THEN 'account_key' END,
+        CASE WHEN amount IS NULL THEN 'amount' END,
+        CASE WHEN currency IS NULL THEN 'currency' END,
+        CASE WHEN status IS NULL OR status NOT IN ('CREATED', 'AUTHORISED', 'SETTLED', 'FAILED', 'REFUNDED') THEN 'status' END,
+        CASE WHEN created_at IS NULL THEN 'created_at' END,
+        CASE WHEN value_date IS NULL THEN 'value_date' END,
+        CASE WHEN reference IS NULL OR octet_length(reference) <> 16 THEN 'reference' END,
+        CASE WHEN tags IS NULL OR len(list_filter(tags, lambda x: x IS NULL)) > 0 THEN 'tags' END,
+        CASE WHEN beneficiary IS NULL THEN 'beneficiary' END,
+        CASE WHEN beneficiary IS NOT NULL AND beneficiary.name IS NULL THEN 'beneficiary.name' END,
+        CASE WHEN beneficiary IS NOT NULL AND beneficiary.country IS NULL THEN 'beneficiary.country' END,
+        CASE WHEN channel IS NULL THEN 'channel' END
+      ], lambda x: x IS NOT NULL))) AS v
+      FROM payments)
+"""
+
+CONFORMANCE_CHECK_PROFILES_SQL = """
+SELECT profile_id, v AS violations, len(v) = 0 AS conforms
+FROM (SELECT profile_id, list_sort(list_filter([
+        CASE WHEN profile_id IS NULL THEN 'profile_id' END,
+        CASE WHEN name IS NULL THEN 'name' END,
+        CASE WHEN type IS NULL OR type NOT IN ('ADMIN', 'REGULAR') THEN 'type' END,
+        CASE WHEN details IS NULL THEN 'details' END
+      ], lambda x: x IS NOT NULL)) AS v
+      FROM profiles)
+"""
