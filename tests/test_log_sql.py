@@ -22,6 +22,7 @@ CASES = [
     (frame_checks.schema_fingerprints, frame_checks.SCHEMA_FINGERPRINTS_SQL),
     (frame_checks.schema_lookup, frame_checks.SCHEMA_LOOKUP_SQL),
     (frame_checks.unknown_schema_ids, frame_checks.UNKNOWN_SCHEMA_IDS_SQL),
+    (frame_checks.duplicate_deliveries, frame_checks.DUPLICATE_DELIVERIES_SQL),
 ]
 
 
