@@ -232,12 +232,47 @@ def reconcile(source: DataFrame, archived: DataFrame) -> DataFrame:
     arc = archived.groupBy(*keys).agg(F.count(F.lit(1)).alias("_arc"))
     joined = src.join(arc, keys, "full_outer").select(
         *keys, (F.coalesce("_src", F.lit(0)) - F.coalesce("_arc", F.lit(0))).alias("_diff"))
-    return joined.filter(F.col("_diff") != 0).select(
+    return _sides(joined.filter(F.col("_diff") != 0))
+
+
+def _sides(diffs: DataFrame) -> DataFrame:
+    return diffs.select(
         F.when(F.col("_diff") > 0, "missing").otherwise("extra").alias("side"),
         "record_name", "schema_md5", "record_json", F.abs("_diff").alias("copies"),
     )
 
 
+def reconcile_bodies(source: DataFrame, archived: DataFrame, schemas: dict[str, str]) -> DataFrame:
+    """Source-to-archive differences from ``record_name, schema_md5, body`` rows.
+
+    Records with equal bytes are equal, so the multisets are first compared
+    by SHA-256 of the body (a 32-byte key; bodies never shuffle). Only the
+    records whose hash counts differ are rendered as JSON, with map entries
+    sorted so equal values render alike, and compared again by value: a
+    faithful archive renders nothing. ``schemas`` maps each fingerprint to
+    its schema text.
+    """
+    key = ["record_name", "schema_md5", "_h"]
+    hashed_src = source.select("record_name", "schema_md5", "body", F.sha2("body", 256).alias("_h"))
+    hashed_arc = archived.select("record_name", "schema_md5", "body", F.sha2("body", 256).alias("_h"))
+    src = hashed_src.groupBy(*key).agg(F.count(F.lit(1)).alias("_src"))
+    arc = hashed_arc.groupBy(*key).agg(F.count(F.lit(1)).alias("_arc"))
+    residual = src.join(arc, key, "full_outer").select(
+        *key, (F.coalesce("_src", F.lit(0)) - F.coalesce("_arc", F.lit(0))).alias("_diff")).filter(F.col("_diff") != 0)
+    bodies = hashed_src.unionByName(hashed_arc).join(residual.select(*key), key, "left_semi").groupBy(*key).agg(
+        F.first("body").alias("body"))
+    rendered = render_json_by_fingerprint(bodies.join(residual, key), schemas)
+    by_value = rendered.groupBy("record_name", "schema_md5", "record_json").agg(F.sum("_diff").alias("_diff"))
+    return _sides(by_value.filter(F.col("_diff") != 0))
+
+
+def render_json_by_fingerprint(df: DataFrame, schemas: dict[str, str]) -> DataFrame:
+    from framevault.operators.decode import render_json
+
+    keep = [c for c in df.columns if c != "body"]
+    return render_json(df, schemas, keep, sort_maps=True, schema_key="schema_md5")
+
+
 def archived_records_json(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     """Every record in the manifest's files as ``record_name, schema_md5,
     record_json`` (maps sorted by key so equal records render equally)."""
@@ -248,6 +283,15 @@ def archived_records_json(spark: SparkSession, manifest: DataFrame) -> DataFrame
     return records.join(F.broadcast(files), "path").select("record_name", "schema_md5", "record_json")
 
 
+def archived_records_bodies(spark: SparkSession, manifest: DataFrame) -> DataFrame:
+    """Every record in the manifest's files as ``record_name, schema_md5, body``."""
+    from framevault.sources.archive_files import read_container_bodies
+
+    files = manifest.select("path", "record_name", "schema_md5")
+    records = read_container_bodies(spread(files.select("path")))
+    return records.join(files, "path").select("record_name", "schema_md5", "body")
+
+
 def source_records_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid source messages as ``record_name, schema_md5, record_json``."""
     from framevault.operators.decode import render_json
@@ -260,8 +304,14 @@ def source_records_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_source_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records missing from or extra in the archive, per destination."""
+    from framevault.operators.frames import valid_records
+    from framevault.sources.archive_files import destination_schemas
+
     archive = archive_of(spark, tables_dir)
-    return reconcile(source_records_json(spark, tables_dir), archived_records_json(spark, archive.manifest_df(spark)))
+    registry = table(spark, tables_dir, "schema_versions")
+    source = valid_records(spread(table(spark, tables_dir, "messages")), registry).select("record_name", "schema_md5", "body")
+    archived = archived_records_bodies(spark, archive.manifest_df(spark))
+    return reconcile_bodies(source, archived, destination_schemas(registry))
 
 
 def read_typed(spark: SparkSession, archive: Archive, registry: DataFrame, reader_schema: str) -> DataFrame:

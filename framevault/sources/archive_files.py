@@ -487,3 +487,37 @@ def read_container_json(files: DataFrame, path_column: str = "path", sort_maps:
                     yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(texts, pa.string())], names=["path", "record_json"])
 
     return files.select(path_column).mapInArrow(run, out_schema)
+
+
+def read_container_bodies(files: DataFrame, path_column: str = "path") -> DataFrame:
+    """Every record of the listed container files as ``path, body`` (its
+    exact Avro binary bytes), found by walking each block with the file's
+    embedded schema."""
+    from framevault.functions import avro_codec
+
+    out_schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("body", T.BinaryType())])
+
+    def run(batches):
+        skippers: dict = {}
+        for batch in batches:
+            for uri in batch.column(path_column).to_pylist():
+                fs, path = _filesystem(uri)
+                paths, bodies = [], []
+                with fs.open_input_stream(path) as stream:
+                    for schema, data, count in iter_container(stream):
+                        if schema not in skippers:
+                            skippers[schema] = avro_codec.compile_skipper(avro_codec.parse_schema(schema))
+                        skip = skippers[schema]
+                        pos = 0
+                        for _ in range(count):
+                            end = skip(data, pos)
+                            bodies.append(data[pos:end])
+                            pos = end
+                        paths.extend([uri] * count)
+                        if len(bodies) >= 8192:
+                            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(bodies, pa.binary())], names=["path", "body"])
+                            paths, bodies = [], []
+                if bodies:
+                    yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(bodies, pa.binary())], names=["path", "body"])
+
+    return files.select(path_column).mapInArrow(run, out_schema)

@@ -97,13 +97,22 @@ def test_recursive_chains_survive(spark, odd):
 
 
 def test_reconcile_reports_deleted_and_copied_records(spark, odd):
+    from framevault.operators.frames import valid_records
+    from framevault.sources.archive_files import destination_schemas
+
     archive = archiving.archive_of(spark, odd)
     manifest = archive.manifest_df(spark)
-    source = archiving.source_records_json(spark, odd)
-    archived = archiving.archived_records_json(spark, manifest)
-    assert archiving.reconcile(source, archived).count() == 0
-    one = archived.limit(1).collect()[0]
-    altered = archived.filter(F.col("record_json") != one["record_json"]).unionByName(
-        spark.createDataFrame([one, one, one]))
-    diff = {r["side"]: r["copies"] for r in archiving.reconcile(source, altered).collect()}
-    assert diff.get("extra", 0) >= 1 or diff.get("missing", 0) >= 1
+    registry = table(spark, odd, "schema_versions")
+    schemas = destination_schemas(registry)
+    source_bodies = valid_records(table(spark, odd, "messages"), registry).select("record_name", "schema_md5", "body")
+    bodies = archiving.archived_records_bodies(spark, manifest)
+    assert archiving.reconcile_bodies(source_bodies, bodies, schemas).count() == 0
+    assert archiving.reconcile(archiving.source_records_json(spark, odd), archiving.archived_records_json(spark, manifest)).count() == 0
+
+    # Alter the archive: drop every copy of one record, add three copies of it.
+    one = bodies.limit(1).collect()[0]
+    altered = bodies.filter(F.col("body") != one["body"]).unionByName(spark.createDataFrame([one, one, one], bodies.schema))
+    fast = sorted(tuple(r) for r in archiving.reconcile_bodies(source_bodies, altered, schemas).collect())
+    as_json = archiving.render_json_by_fingerprint(altered, schemas).select("record_name", "schema_md5", "record_json")
+    slow = sorted(tuple(r) for r in archiving.reconcile(archiving.source_records_json(spark, odd), as_json).collect())
+    assert fast == slow and fast
