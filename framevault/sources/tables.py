@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``."""
+    """Read ``<tables_dir>/<name>.parquet``.
+
+    Jobs load their inputs here, so this is also where the package is made
+    importable by the session's Python workers (once per SparkContext).
+    """
+    from framevault.session import ship_package
+
+    ship_package(spark)
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
