@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from framevault.operators.decode import decode_as, render_json
 from framevault.operators.frames import valid_records
+from framevault.functions.frame_columns import frame_schema_id
 from framevault.sources.registry import describe_schemas
 from framevault.sources.tables import spread, table
 
@@ -31,7 +32,12 @@ def decode_typed(spark: SparkSession, tables_dir: str, full_name: str, keep: lis
     keep = keep or COORDINATES + ["schema_id"]
     messages = table(spark, tables_dir, "messages")
     registry = table(spark, tables_dir, "schema_versions")
-    valid = valid_records(spread(messages), registry).filter(F.col("full_name") == full_name)
+    # The header names the schema, so other record types are dropped in the
+    # JVM before any body is checked in Python (a pushed-down filter on a
+    # header expression; rows with a bad header have a null id and go too).
+    ids = [r["schema_id"] for r in describe_schemas(registry).filter(F.col("full_name") == full_name).select("schema_id").collect()]
+    framed = messages.filter(frame_schema_id(F.col("value")).isin(ids))
+    valid = valid_records(spread(framed), registry).filter(F.col("full_name") == full_name)
     return decode_as(valid, registry, newest_schema(registry, full_name), keep)
 
 
