@@ -418,10 +418,48 @@ class _Stream:
                 self._fill(len(self.buf) - self.pos + 1)
 
 
-def iter_container(stream):
-    """Yield ``(schema_json, block_bytes, count)`` for each block of a container file."""
+def _decompress(codec: str, data: bytes) -> bytes:
+    """Undo an Avro block codec (null, deflate, snappy, zstandard, bzip2, xz)."""
     import zlib
 
+    if codec == "null":
+        return data
+    if codec == "deflate":
+        return zlib.decompress(data, -15)
+    if codec == "snappy":
+        # Raw snappy, then the big-endian CRC-32 of the uncompressed bytes.
+        from framevault.functions.avro_codec import AvroError
+
+        body, crc = data[:-4], data[-4:]
+        size, shift, pos = 0, 0, 0
+        while True:
+            b = body[pos]
+            size |= (b & 0x7F) << shift
+            pos += 1
+            shift += 7
+            if not b & 0x80:
+                break
+        out = pa.decompress(body, decompressed_size=size, codec="snappy", asbytes=True)
+        if zlib.crc32(out).to_bytes(4, "big") != bytes(crc):
+            raise AvroError("snappy block checksum mismatch")
+        return out
+    if codec == "zstandard":
+        import zstandard
+
+        return zstandard.ZstdDecompressor().decompressobj().decompress(data)
+    if codec == "bzip2":
+        import bz2
+
+        return bz2.decompress(data)
+    if codec == "xz":
+        import lzma
+
+        return lzma.decompress(data)
+    raise ValueError(f"unsupported codec {codec}")
+
+
+def iter_container(stream):
+    """Yield ``(schema_json, block_bytes, count)`` for each block of a container file."""
     s = _Stream(stream)
     if s.read(4) != b"Obj\x01":
         raise ValueError("not an Avro container file")
@@ -443,10 +481,7 @@ def iter_container(stream):
         count = s.read_long()
         size = s.read_long()
         data = s.read(size)
-        if codec == "deflate":
-            data = zlib.decompress(data, -15)
-        elif codec != "null":
-            raise ValueError(f"unsupported codec {codec}")
+        data = _decompress(codec, data)
         if s.read(16) != sync:
             raise ValueError("sync marker mismatch")
         yield schema, data, count
