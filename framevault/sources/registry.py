@@ -66,10 +66,14 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
 def schema_map(registry: DataFrame, limit_bytes: int = MAX_INLINE_SCHEMA_BYTES) -> dict[int, str] | None:
     """Collect ``{schema_id: schema}`` when the registry is small enough to ship
     to tasks; return None when it is not, so callers join the text instead."""
-    size = registry.agg(F.coalesce(F.sum(F.length("schema")), F.lit(0)).alias("n")).first()["n"]
-    if size > limit_bytes:
-        return None
-    return {int(r["schema_id"]): r["schema"] for r in registry.select("schema_id", "schema").collect()}
+    schemas: dict[int, str] = {}
+    size = 0
+    for row in registry.select("schema_id", "schema").toLocalIterator():
+        size += len(row["schema"] or "")
+        if size > limit_bytes:
+            return None
+        schemas[int(row["schema_id"])] = row["schema"]
+    return schemas
 
 
 def record_schema_json(registry: DataFrame, schema_id: int) -> str:

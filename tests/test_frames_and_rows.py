@@ -106,3 +106,17 @@ def test_json_export_round_trips_to_frames(spark, odd):
     good, _ = producing.split_conforming(table(spark, odd, "payments"), producing._source(spark, odd, "payments", 5)[1])
     want = Counter((r["payment_id"], r["note"], r["beneficiary"]["iban"], r["amount"]) for r in good.collect())
     assert got == want and rows.count() >= len(docs) > 0
+
+
+def test_large_registry_path_gives_same_rows(spark, odd, monkeypatch):
+    """With the registry too large to ship, schema text is joined per row instead."""
+    from framevault.sources import registry as registry_module
+
+    small = Counter(tuple(norm(v) for v in r) for r in decoding.decode_records_json(spark, odd).collect())
+    monkeypatch.setattr(registry_module, "MAX_INLINE_SCHEMA_BYTES", 10)
+    monkeypatch.setattr(registry_module.schema_map, "__defaults__", (10,))
+    large = Counter(tuple(norm(v) for v in r) for r in decoding.decode_records_json(spark, odd).collect())
+    classes = Counter(tuple(r) for r in frame_checks.frame_error_classes(spark, odd).collect())
+    monkeypatch.undo()
+    assert large == small
+    assert classes == Counter(tuple(r) for r in frame_checks.frame_error_classes(spark, odd).collect())
