@@ -116,3 +116,33 @@ def test_reconcile_reports_deleted_and_copied_records(spark, odd):
     as_json = archiving.render_json_by_fingerprint(altered, schemas).select("record_name", "schema_md5", "record_json")
     slow = sorted(tuple(r) for r in archiving.reconcile(archiving.source_records_json(spark, odd), as_json).collect())
     assert fast == slow and fast
+
+
+def test_reader_of_another_record_is_rejected(spark, odd):
+    import json
+
+    import pytest
+
+    archive = archiving.archive_of(spark, odd)
+    registry = table(spark, odd, "schema_versions")
+    reader = json.loads(table(spark, odd, "reader_schemas").filter("full_name = 'fin.payments.PaymentMessage'").first()["schema"])
+    reader["namespace"] = "elsewhere"
+    with pytest.raises(ValueError, match="names no registered record"):
+        archiving.read_typed(spark, archive, registry, json.dumps(reader))
+
+
+def test_daily_counts_match_valid_messages_per_day(spark, odd):
+    counts = {(r[0], r[1]): (r[2], r[3]) for r in archiving.archive_daily_counts(spark, odd).collect()}
+    classified = classify_frames(table(spark, odd, "messages"), table(spark, odd, "schema_versions"), keep=["timestamp"])
+    want = classified.filter(F.col("error_class").isNull()).groupBy(
+        "record_name", F.date_format("timestamp", "yyyy-MM-dd").alias("dt")).agg(
+        F.count("*").alias("rows"), F.count_distinct("schema_md5").alias("versions")).collect()
+    assert counts == {(r[0], r[1]): (r[2], r[3]) for r in want}
+
+
+def test_day_read_lists_only_that_day(spark, odd):
+    day = "2026-03-07"
+    got = {r[0]: r[1] for r in archiving.archive_day_read(spark, odd, day=day).collect()}
+    manifest = archiving.archive_of(spark, odd).manifest_df(spark).filter(F.col("dt") == day)
+    want = {r[0]: r[1] for r in manifest.groupBy("record_name").agg(F.sum("rows")).collect()}
+    assert got == want and got
