@@ -34,8 +34,6 @@ from framevault.operators.windows import MICROS_PER_DAY
 from framevault.session import AVRO
 from framevault.sources.registry import compact_schema_text
 
-FILE_KEY = ["record_name", "schema_md5", "window_start", "pane_index", "shard"]
-
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("record_name", T.StringType()),
@@ -329,20 +327,6 @@ def read_version(spark: SparkSession, base: str, record_name: str, schema_md5: s
     return df.withColumn("schema_md5", F.lit(schema_md5))
 
 
-def archive_files(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
-    """List archive files as ``path, record_name, dt, schema_md5`` without
-    reading their contents. ``day`` limits the listing to that date."""
-    pattern = f"{base.rstrip('/')}/*/dt={day}/events-*.avro" if day else f"{base.rstrip('/')}/*/{{dt=*/,}}events-*.avro"
-    listing = spark.read.format("binaryFile").load(pattern).select("path")
-    rel = F.regexp_extract("path", r"([^/]+)/(?:dt=([0-9-]+)/)?(events-([0-9a-f]{32})-[^/]*\.avro)$", 0)
-    return listing.select(
-        "path",
-        F.regexp_extract("path", r"/([^/]+)/(?:dt=[0-9-]+/)?events-[0-9a-f]{32}-[^/]*\.avro$", 1).alias("record_name"),
-        F.nullif(F.regexp_extract("path", r"/dt=([0-9-]+)/events-", 1), F.lit("")).alias("dt"),
-        F.regexp_extract("path", r"events-([0-9a-f]{32})-", 1).alias("schema_md5"),
-    ).filter(rel != "")
-
-
 # A reader schema with no fields: every file resolves to it whatever its own
 # schema (recursive ones included), so records are counted without decoding.
 COUNT_ONLY_SCHEMA = '{"type":"record","name":"AnyRecord","fields":[]}'
