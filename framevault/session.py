@@ -32,6 +32,9 @@ def build_session(master: str | None = None, app_name: str = "framevault", shuff
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     if not spark.conf.get("spark.checkpoint.dir", None):
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        # Local runs only: one machine, so a local folder is shared by all tasks.
         local = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"framevault-{uuid.uuid4().hex}")
         spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
