@@ -374,3 +374,39 @@ def archive_profiles_unwindowed(spark: SparkSession, tables_dir: str, schema_id:
     run_archive_write(records, registry, base, os.path.join(work, "manifest"), uuid.uuid4().hex[:8], shards=1)
     back = read_version(spark, base, dest["record_name"], dest["schema_md5"])
     return back.select("profile_id", "name", "type", F.col("details.detailsId").alias("details_id"), "email")
+
+
+def check_consistency(spark: SparkSession, base: str, manifest: DataFrame) -> DataFrame:
+    """Compare the files under ``base`` with the manifest, file by file.
+
+    ``status`` is 'ok' when a listed file is present with the listed row
+    count, 'row_mismatch' when its count differs, 'missing_file' when a
+    listed file is absent, and 'unlisted_file' for a file no manifest row
+    names (left by an interrupted run, or copied in). Records are counted
+    with an empty reader schema, so nothing is decoded.
+    """
+    from framevault.sources.archive_files import read_record_counts, relative_path
+
+    found = read_record_counts(spark, base).groupBy("relative_path", "record_name").agg(F.count(F.lit(1)).alias("found_rows"))
+    listed = manifest.select(relative_path(F.col("path")).alias("relative_path"),
+                             F.col("record_name").alias("_listed_name"), F.col("rows").alias("listed_rows"))
+    joined = found.join(listed, "relative_path", "full_outer")
+    status = (
+        F.when(F.col("listed_rows").isNull(), "unlisted_file")
+        .when(F.col("found_rows").isNull(), "missing_file")
+        .when(F.col("found_rows") != F.col("listed_rows"), "row_mismatch")
+        .otherwise("ok")
+    )
+    return joined.select(
+        "relative_path", F.coalesce("record_name", "_listed_name").alias("record_name"), status.alias("status"),
+        F.col("listed_rows"), F.col("found_rows"))
+
+
+def archive_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit the backfill archive of the log against its manifest: files and
+    rows per record type and status."""
+    archive = archive_of(spark, tables_dir)
+    checked = check_consistency(spark, archive.base, archive.manifest_df(spark))
+    return checked.groupBy("record_name", "status").agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("found_rows"), F.lit(0)).alias("found_rows"),
+        F.coalesce(F.sum("listed_rows"), F.lit(0)).alias("listed_rows"))

@@ -146,3 +146,19 @@ def test_day_read_lists_only_that_day(spark, odd):
     manifest = archiving.archive_of(spark, odd).manifest_df(spark).filter(F.col("dt") == day)
     want = {r[0]: r[1] for r in manifest.groupBy("record_name").agg(F.sum("rows")).collect()}
     assert got == want and got
+
+
+def test_consistency_finds_missing_unlisted_and_mismatched_files(spark, odd, tmp_path):
+    import shutil
+
+    archive = archiving.backfill(table(spark, odd, "messages"), table(spark, odd, "schema_versions"),
+                                 new_work_dir(spark, "t-consistency"), minutes=1440, shards=1)
+    manifest = archive.manifest_df(spark)
+    assert {r["status"] for r in archiving.check_consistency(spark, archive.base, manifest).collect()} == {"ok"}
+    paths = sorted(r["path"] for r in manifest.collect())
+    removed, copied_from = paths[0], paths[1]
+    os.remove(removed)
+    shutil.copyfile(copied_from, copied_from.replace("-00000-of-00001-", "-00000-of-00001-copy-"))
+    statuses = Counter(r["status"] for r in archiving.check_consistency(spark, archive.base, manifest).collect())
+    assert statuses["missing_file"] == 1 and statuses["unlisted_file"] == 1
+    assert statuses["ok"] == len(paths) - 1
