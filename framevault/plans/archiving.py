@@ -259,6 +259,11 @@ def reconcile_bodies(source: DataFrame, archived: DataFrame, schemas: dict[str,
     arc = hashed_arc.groupBy(*key).agg(F.count(F.lit(1)).alias("_arc"))
     residual = src.join(arc, key, "full_outer").select(
         *key, (F.coalesce("_src", F.lit(0)) - F.coalesce("_arc", F.lit(0))).alias("_diff")).filter(F.col("_diff") != 0)
+    residual = residual.persist()
+    if residual.isEmpty():
+        # Equal multisets of bytes: nothing differs, and nothing is rendered.
+        residual.unpersist()
+        return source.sparkSession.createDataFrame([], RECONCILE_SCHEMA)
     bodies = hashed_src.unionByName(hashed_arc).join(residual.select(*key), key, "left_semi").groupBy(*key).agg(
         F.first("body").alias("body"))
     rendered = render_json_by_fingerprint(bodies.join(residual, key), schemas)
@@ -266,6 +271,9 @@ def reconcile_bodies(source: DataFrame, archived: DataFrame, schemas: dict[str,
     return _sides(by_value.filter(F.col("_diff") != 0))
 
 
+RECONCILE_SCHEMA = "side string, record_name string, schema_md5 string, record_json string, copies bigint"
+
+
 def render_json_by_fingerprint(df: DataFrame, schemas: dict[str, str]) -> DataFrame:
     from framevault.operators.decode import render_json
 
