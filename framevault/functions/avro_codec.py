@@ -743,3 +743,137 @@ def encode(node, value) -> bytes:
     out = bytearray()
     compile_writer(node)(value, out)
     return bytes(out)
+
+
+# --------------------------------------------------------------------------
+# Skipping with one generated function per schema
+# --------------------------------------------------------------------------
+
+
+def _is_recursive(node, _stack=None) -> bool:
+    stack = [] if _stack is None else _stack
+    if any(node is s for s in stack):
+        return True
+    t = node["type"]
+    children = []
+    if t == "record":
+        children = [f["type"] for f in node["fields"]]
+    elif t == "union":
+        children = node["branches"]
+    elif t == "array":
+        children = [node["items"]]
+    elif t == "map":
+        children = [node["values"]]
+    stack.append(node)
+    found = any(_is_recursive(c, stack) for c in children)
+    stack.pop()
+    return found
+
+
+class _Source:
+    def __init__(self):
+        self.lines: list[str] = []
+        self.counter = 0
+
+    def name(self, prefix: str) -> str:
+        self.counter += 1
+        return f"{prefix}{self.counter}"
+
+    def emit(self, depth: int, line: str) -> None:
+        self.lines.append("    " * depth + line)
+
+
+def _emit_varint(src: _Source, depth: int, target: str | None, reader: str) -> None:
+    """Read one zigzag varint at ``pos`` into ``target`` (or just skip it)."""
+    b = src.name("b")
+    src.emit(depth, f"{b} = buf[pos]")
+    src.emit(depth, f"if {b} & 0x80:")
+    src.emit(depth + 1, f"{target or '_'}, pos = {reader}(buf, pos)")
+    src.emit(depth, "else:")
+    src.emit(depth + 1, "pos += 1")
+    if target:
+        src.emit(depth + 1, f"{target} = ({b} >> 1) ^ -({b} & 1)")
+
+
+def _emit_skip(src: _Source, depth: int, node) -> None:
+    t = node["type"]
+    if t == "null":
+        return
+    if t in ("boolean", "float", "double", "fixed"):
+        width = {"boolean": 1, "float": 4, "double": 8}.get(t) or node["size"]
+        if width:
+            src.emit(depth, f"pos += {width}")
+            src.emit(depth, "if pos > end: raise AvroError('ran out of bytes')")
+        return
+    if t in ("int", "long"):
+        _emit_varint(src, depth, None, "read_int" if t == "int" else "read_long")
+        return
+    if t in ("bytes", "string"):
+        n = src.name("n")
+        _emit_varint(src, depth, n, "read_long")
+        src.emit(depth, f"if {n} < 0: raise AvroError('negative length')")
+        src.emit(depth, f"pos += {n}")
+        src.emit(depth, "if pos > end: raise AvroError('ran out of bytes')")
+        return
+    if t == "enum":
+        i = src.name("i")
+        _emit_varint(src, depth, i, "read_int")
+        src.emit(depth, f"if not 0 <= {i} < {len(node['symbols'])}: raise AvroError('enum index out of range')")
+        return
+    if t == "union":
+        i = src.name("i")
+        _emit_varint(src, depth, i, "read_int")
+        branches = node["branches"]
+        for k, branch in enumerate(branches):
+            src.emit(depth, f"{'if' if k == 0 else 'elif'} {i} == {k}:")
+            before = len(src.lines)
+            _emit_skip(src, depth + 1, branch)
+            if len(src.lines) == before:
+                src.emit(depth + 1, "pass")
+        src.emit(depth, "else:")
+        src.emit(depth + 1, "raise AvroError('union branch out of range')")
+        return
+    if t in ("array", "map"):
+        count = src.name("c")
+        src.emit(depth, "while True:")
+        _emit_varint(src, depth + 1, count, "read_long")
+        src.emit(depth + 1, f"if {count} == 0: break")
+        src.emit(depth + 1, f"if {count} < 0:")
+        src.emit(depth + 2, f"{count} = -{count}")
+        size = src.name("s")
+        _emit_varint(src, depth + 2, size, "read_long")
+        src.emit(depth + 2, f"if {size} < 0: raise AvroError('negative length')")
+        src.emit(depth + 1, f"for _ in range({count}):")
+        before = len(src.lines)
+        if t == "map":
+            _emit_skip(src, depth + 2, {"type": "string"})
+        _emit_skip(src, depth + 2, node["items"] if t == "array" else node["values"])
+        if len(src.lines) == before:
+            src.emit(depth + 2, "pass")
+        return
+    if t == "record":
+        for f in node["fields"]:
+            _emit_skip(src, depth, f["type"])
+        return
+    raise AvroError(f"unsupported type {t}")
+
+
+def compile_fast_skipper(node):
+    """Like ``compile_skipper`` but as one generated function, avoiding a
+    Python call per field; recursive schemas use ``compile_skipper``."""
+    if _is_recursive(node):
+        return compile_skipper(node)
+    src = _Source()
+    src.emit(0, "def skip(buf, pos):")
+    src.emit(1, "end = len(buf)")
+    src.emit(1, "try:")
+    body_start = len(src.lines)
+    _emit_skip(src, 2, node)
+    if len(src.lines) == body_start:
+        src.emit(2, "pass")
+    src.emit(1, "except IndexError:")
+    src.emit(2, "raise AvroError('ran out of bytes') from None")
+    src.emit(1, "return pos")
+    scope = {"AvroError": AvroError, "read_int": read_int, "read_long": read_long}
+    exec("\n".join(src.lines), scope)
+    return scope["skip"]

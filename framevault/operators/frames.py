@@ -80,7 +80,7 @@ def _body_checker(schemas: dict[int, str] | None):
         def skipper(schema_id, text):
             key = schema_id if text is None else text
             if key not in compiled:
-                compiled[key] = avro_codec.compile_skipper(avro_codec.parse_schema(text if text is not None else schemas[schema_id]))
+                compiled[key] = avro_codec.compile_fast_skipper(avro_codec.parse_schema(text if text is not None else schemas[schema_id]))
             return compiled[key]
 
         for batch in batches:

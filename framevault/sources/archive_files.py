@@ -525,7 +525,7 @@ def read_container_bodies(files: DataFrame, path_column: str = "path") -> DataFr
                 with fs.open_input_stream(path) as stream:
                     for schema, data, count in iter_container(stream):
                         if schema not in skippers:
-                            skippers[schema] = avro_codec.compile_skipper(avro_codec.parse_schema(schema))
+                            skippers[schema] = avro_codec.compile_fast_skipper(avro_codec.parse_schema(schema))
                         skip = skippers[schema]
                         pos = 0
                         for _ in range(count):

@@ -99,9 +99,27 @@ def test_round_trip_skip_and_json(data, schema):
     text, end = codec.compile_json_reader(node)(body, 0)
     assert end == len(body)
     json.loads(text)
+    fast = codec.compile_fast_skipper(node)
+    assert fast(body + b"\x00\x01", 0) == len(body)
     for cut in range(len(body)):
+        outcomes = []
+        for skip in (codec.compile_skipper(node), fast):
+            try:
+                outcomes.append(skip(body[:cut], 0))
+            except codec.AvroError:
+                outcomes.append("error")
+        assert outcomes[0] == outcomes[1]
+        assert outcomes[0] == "error" or outcomes[0] <= cut
+
+
+@settings(max_examples=200, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(schemas(), st.binary(max_size=24))
+def test_fast_skipper_agrees_on_arbitrary_bytes(schema, junk):
+    node = codec.parse_schema(json.dumps(schema))
+    outcomes = []
+    for skip in (codec.compile_skipper(node), codec.compile_fast_skipper(node)):
         try:
-            stop = codec.compile_skipper(node)(body[:cut], 0)
+            outcomes.append(skip(junk, 0))
         except codec.AvroError:
-            continue
-        assert stop <= cut
+            outcomes.append("error")
+    assert outcomes[0] == outcomes[1]
