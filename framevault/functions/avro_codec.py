@@ -485,6 +485,22 @@ def compile_json_reader(node, _memo=None, sort_maps: bool = False):
 # --------------------------------------------------------------------------
 
 
+def _zero_width(node, _seen=None) -> bool:
+    """True when every value of the schema is encoded in zero bytes."""
+    seen = set() if _seen is None else _seen
+    if id(node) in seen:
+        return False
+    t = node["type"]
+    if t == "null":
+        return True
+    if t == "fixed":
+        return node["size"] == 0
+    if t == "record":
+        seen.add(id(node))
+        return all(_zero_width(f["type"], seen) for f in node["fields"])
+    return False
+
+
 def compile_skipper(node, _memo=None):
     """Return ``skip(buf, pos) -> pos`` that checks one value and returns its end."""
     memo = {} if _memo is None else _memo
@@ -515,6 +531,18 @@ def compile_skipper(node, _memo=None):
                 raise AvroError("enum index out of range")
             return pos
         return sk
+    if t == "array" and _zero_width(node["items"]):
+        # Items of no bytes: a block of any count ends where it starts.
+        def sk(buf, pos):
+            while True:
+                count, pos = read_long(buf, pos)
+                if count == 0:
+                    return pos
+                if count < 0:
+                    size, pos = read_long(buf, pos)
+                    if size < 0:
+                        raise AvroError("negative length")
+        return sk
     if t in ("array", "map"):
         inner = compile_skipper(node["items"] if t == "array" else node["values"], memo)
         if t == "map":
@@ -843,6 +871,8 @@ def _emit_skip(src: _Source, depth: int, node) -> None:
         size = src.name("s")
         _emit_varint(src, depth + 2, size, "read_long")
         src.emit(depth + 2, f"if {size} < 0: raise AvroError('negative length')")
+        if t == "array" and _zero_width(node["items"]):
+            return
         src.emit(depth + 1, f"for _ in range({count}):")
         before = len(src.lines)
         if t == "map":
