@@ -140,8 +140,9 @@ def _container_header(schema_json: str, sync: bytes) -> bytes:
 class _FileWriter:
     """One open container file under staging; moved to its final path on close."""
 
-    def __init__(self, fs, staging: str, final: str, schema_json: str):
+    def __init__(self, fs, staging: str, final: str, schema_json: str, made_dirs: set | None = None):
         self.fs = fs
+        self.made_dirs = set() if made_dirs is None else made_dirs
         self.final = final
         self.temp = f"{staging}/{uuid.uuid4().hex}.avro.tmp"
         self.sync = hashlib.md5(final.encode("utf-8")).digest()
@@ -176,7 +177,9 @@ class _FileWriter:
         self._flush()
         self.stream.close()
         parent = self.final.rsplit("/", 1)[0]
-        self.fs.create_dir(parent, recursive=True)
+        if parent not in self.made_dirs:
+            self.fs.create_dir(parent, recursive=True)
+            self.made_dirs.add(parent)
         self.fs.move(self.temp, self.final)
 
 
@@ -196,6 +199,7 @@ def _file_writer_task(base: str, staging: str, schemas: dict[str, str], interrup
         fs, base_path = _filesystem(base)
         _, staging_path = _filesystem(staging)
         fs.create_dir(staging_path, recursive=True)
+        made_dirs: set = set()
         current = None
         current_path = None
         meta = None
@@ -219,7 +223,7 @@ def _file_writer_task(base: str, staging: str, schemas: dict[str, str], interrup
                         keys = {k: cols[k].to_pylist() for k in
                                 ("record_name", "schema_md5", "dt", "window_start", "window_end", "pane_index", "is_final", "shard")}
                     current_path = path
-                    current = _FileWriter(fs, staging_path, f"{base_path}/{path}", schemas[keys["schema_md5"][i]])
+                    current = _FileWriter(fs, staging_path, f"{base_path}/{path}", schemas[keys["schema_md5"][i]], made_dirs)
                     if interrupt_after_files is not None and len(done) + published >= interrupt_after_files:
                         current.stream.flush()
                         raise RuntimeError("archive write interrupted")
