@@ -68,12 +68,13 @@ def archive_records(classified: DataFrame, minutes: int | None, shards: int, pan
 
 
 def backfill(messages: DataFrame, registry: DataFrame, work_dir: str, minutes: int | None = 60, shards: int = 3,
-             token: str | None = None) -> Archive:
+             token: str | None = None, codec: str = "null") -> Archive:
     """Archive a bounded message log once.
 
     The classified log is persisted so the Python body check runs once for
     both outputs: the small rejects table (bad frames and tombstones, written
-    first) and the archive files (manifest saved last).
+    first) and the archive files (manifest saved last). ``codec`` compresses
+    container blocks ("null", "deflate" or "snappy").
     """
     token = token or uuid.uuid4().hex[:8]
     archive = Archive(base=os.path.join(work_dir, "archive"), manifest=os.path.join(work_dir, "manifest"),
@@ -85,7 +86,7 @@ def backfill(messages: DataFrame, registry: DataFrame, work_dir: str, minutes: i
             *COORDINATES, "timestamp", "value", "error_class", "schema_id",
         ).write.mode("overwrite").parquet(archive.rejects)
         records = archive_records(classified.drop("value"), minutes, shards)
-        run_archive_write(records, registry, archive.base, archive.manifest, token, shards)
+        run_archive_write(records, registry, archive.base, archive.manifest, token, shards, codec=codec)
     finally:
         classified.unpersist()
     return archive

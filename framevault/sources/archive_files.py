@@ -122,9 +122,27 @@ def shard_of(shards: int, *coordinates: str) -> Column:
 # --------------------------------------------------------------------------
 
 
-def _container_header(schema_json: str, sync: bytes) -> bytes:
+CODECS = ("null", "deflate", "snappy")
+
+
+def _compress(codec: str, raw: bytes) -> bytes:
+    """One block's bytes under an Avro codec."""
+    import zlib
+
+    if codec == "null":
+        return raw
+    if codec == "deflate":
+        packer = zlib.compressobj(6, zlib.DEFLATED, -15)
+        return packer.compress(raw) + packer.flush()
+    if codec == "snappy":
+        # Raw snappy, then the big-endian CRC-32 of the uncompressed bytes.
+        return pa.compress(raw, codec="snappy", asbytes=True) + zlib.crc32(raw).to_bytes(4, "big")
+    raise ValueError(f"codec must be one of {CODECS}")
+
+
+def _container_header(schema_json: str, sync: bytes, codec: str = "null") -> bytes:
     out = bytearray(b"Obj\x01")
-    meta = {"avro.schema": schema_json.encode("utf-8"), "avro.codec": b"null"}
+    meta = {"avro.schema": schema_json.encode("utf-8"), "avro.codec": codec.encode("ascii")}
     write_long(out, len(meta))
     for k, v in meta.items():
         kb = k.encode("utf-8")
@@ -140,14 +158,16 @@ def _container_header(schema_json: str, sync: bytes) -> bytes:
 class _FileWriter:
     """One open container file under staging; moved to its final path on close."""
 
-    def __init__(self, fs, staging: str, final: str, schema_json: str, made_dirs: set | None = None):
+    def __init__(self, fs, staging: str, final: str, schema_json: str, made_dirs: set | None = None,
+                 codec: str = "null"):
         self.fs = fs
+        self.codec = codec
         self.made_dirs = set() if made_dirs is None else made_dirs
         self.final = final
         self.temp = f"{staging}/{uuid.uuid4().hex}.avro.tmp"
         self.sync = hashlib.md5(final.encode("utf-8")).digest()
         self.stream = fs.open_output_stream(self.temp)
-        self.stream.write(_container_header(schema_json, self.sync))
+        self.stream.write(_container_header(schema_json, self.sync, codec))
         self.block = bytearray()
         self.block_count = 0
         self.rows = 0
@@ -163,13 +183,14 @@ class _FileWriter:
     def _flush(self) -> None:
         if not self.block_count:
             return
+        data = _compress(self.codec, bytes(self.block))
         head = bytearray()
         write_long(head, self.block_count)
-        write_long(head, len(self.block))
+        write_long(head, len(data))
         self.stream.write(bytes(head))
-        self.stream.write(bytes(self.block))
+        self.stream.write(data)
         self.stream.write(self.sync)
-        self.bytes += len(head) + len(self.block) + len(self.sync)
+        self.bytes += len(head) + len(data) + len(self.sync)
         self.block = bytearray()
         self.block_count = 0
 
@@ -188,7 +209,8 @@ def _filesystem(uri: str):
     return fs, path.rstrip("/")
 
 
-def _file_writer_task(base: str, staging: str, schemas: dict[str, str], interrupt_after_files: int | None = None):
+def _file_writer_task(base: str, staging: str, schemas: dict[str, str], interrupt_after_files: int | None = None,
+                      codec: str = "null"):
     """mapInArrow function: stream sorted rows into one file per path.
 
     ``interrupt_after_files`` simulates a crash for tests: the task fails
@@ -223,7 +245,7 @@ def _file_writer_task(base: str, staging: str, schemas: dict[str, str], interrup
                         keys = {k: cols[k].to_pylist() for k in
                                 ("record_name", "schema_md5", "dt", "window_start", "window_end", "pane_index", "is_final", "shard")}
                     current_path = path
-                    current = _FileWriter(fs, staging_path, f"{base_path}/{path}", schemas[keys["schema_md5"][i]], made_dirs)
+                    current = _FileWriter(fs, staging_path, f"{base_path}/{path}", schemas[keys["schema_md5"][i]], made_dirs, codec)
                     if interrupt_after_files is not None and len(done) + published >= interrupt_after_files:
                         current.stream.flush()
                         raise RuntimeError("archive write interrupted")
@@ -269,7 +291,8 @@ def destination_schemas(registry: DataFrame) -> dict[str, str]:
 
 
 def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: str, token: str, shards: int = 3,
-                  partitions: int | None = None, interrupt_after_files: int | None = None) -> DataFrame:
+                  partitions: int | None = None, interrupt_after_files: int | None = None,
+                  codec: str = "null") -> DataFrame:
     """Write archive files for ``records`` and return the manifest (lazily).
 
     ``records`` holds ``record_name, schema_md5, window_start, window_end,
@@ -286,11 +309,11 @@ def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: s
     shuffled = keyed.repartition(int(n), "path").sortWithinPartitions("path")
     columns = ["path", "record_name", "schema_md5", "dt", "window_start", "window_end", "pane_index", "is_final", "shard", "body"]
     return shuffled.select(*columns).mapInArrow(
-        _file_writer_task(base, staging, schemas, interrupt_after_files), MANIFEST_SCHEMA)
+        _file_writer_task(base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
 
 
 def run_archive_write(records: DataFrame, registry: DataFrame, base: str, manifest_path: str, token: str,
-                      shards: int = 3, staging: str | None = None) -> DataFrame:
+                      shards: int = 3, staging: str | None = None, codec: str = "null") -> DataFrame:
     """Write the files, then save the manifest last; return the saved manifest.
 
     The staging folder is created for this run and removed once every file
@@ -298,7 +321,9 @@ def run_archive_write(records: DataFrame, registry: DataFrame, base: str, manife
     """
     spark = records.sparkSession
     staging = staging or f"{base.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    manifest = write_archive(records, registry, base, staging, token, shards)
+    if codec not in CODECS:
+        raise ValueError(f"codec must be one of {CODECS}")
+    manifest = write_archive(records, registry, base, staging, token, shards, codec=codec)
     manifest.write.mode("append").parquet(manifest_path)
     fs, staging_path = _filesystem(staging)
     info = fs.get_file_info(staging_path)

@@ -162,3 +162,20 @@ def test_consistency_finds_missing_unlisted_and_mismatched_files(spark, odd, tmp
     statuses = Counter(r["status"] for r in archiving.check_consistency(spark, archive.base, manifest).collect())
     assert statuses["missing_file"] == 1 and statuses["unlisted_file"] == 1
     assert statuses["ok"] == len(paths) - 1
+
+
+def test_compressed_archives_read_back_alike(spark, odd):
+    import pytest
+
+    counts = {}
+    for codec in ("null", "deflate", "snappy"):
+        archive = archiving.backfill(table(spark, odd, "messages"), table(spark, odd, "schema_versions"),
+                                     new_work_dir(spark, f"t-codec-{codec}"), minutes=1440, shards=1, codec=codec)
+        rows = archive_files.read_record_counts(spark, archive.base).groupBy("record_name", "schema_md5").count().collect()
+        counts[codec] = {(r[0], r[1]): r[2] for r in rows}
+        json_rows = archiving.archived_records_json(spark, archive.manifest_df(spark)).count()
+        assert json_rows == sum(counts[codec].values())
+    assert counts["null"] == counts["deflate"] == counts["snappy"]
+    with pytest.raises(ValueError):
+        archive_files.run_archive_write(spark.range(0).select(F.lit(None).alias("x")), table(spark, odd, "schema_versions"),
+                                        "/unused", "/unused", "tok", codec="lz4")
