@@ -34,10 +34,21 @@ def read_from_start_offsets(spark: SparkSession, tables_dir: str, group: str = "
 def bounded_scan(spark: SparkSession, tables_dir: str, max_records: int = 1000) -> DataFrame:
     """A one-off read of at most ``max_records`` messages over all topics.
 
-    It is a batch read, so it keeps no resumable position and a later
-    uncapped read is unaffected.
+    The log is read as a stream from its start with a global limit, under a
+    throwaway checkpoint made for this read alone, so no resumable position
+    is shared with other readers; returns what the capped read delivered.
     """
-    return table(spark, tables_dir, "messages").limit(max_records)
+    from framevault.streaming.archiver import read_log_stream
+
+    work = new_work_dir(spark, "bounded-scan")
+    out = os.path.join(work, "rows")
+    schema = table(spark, tables_dir, "messages").schema
+    capped = read_log_stream(spark, tables_dir, schema, files="messages.parquet").limit(max_records)
+    query = (capped.writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", os.path.join(work, "throwaway-checkpoint"))
+             .outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(schema).parquet(out)
 
 
 def commit_offsets(spark: SparkSession, tables_dir: str, group: str = "archive-writer") -> DataFrame:
