@@ -47,10 +47,10 @@ def test_key_text_replaces_each_invalid_sequence(spark, odd):
     assert got == want
 
 
-def test_body_check_agrees_with_brute_force(spark, odd):
-    """Classes of framed, registered record messages, recomputed row by row."""
+def _brute_force_classes(odd):
+    """(row, schema id, class) for every message, recomputed row by row."""
     registry = {r["schema_id"]: r["schema"] for r in pq.read_table(os.path.join(odd, "schema_versions.parquet")).to_pylist()}
-    want = Counter()
+    out = []
     for row in pq.read_table(os.path.join(odd, "messages.parquet")).to_pylist():
         v = row["value"]
         if v is None:
@@ -71,11 +71,28 @@ def test_body_check_agrees_with_brute_force(spark, odd):
                     cls = None
                 except avro_codec.AvroError:
                     cls = "bad_body"
-        want[(row["topic"], row["partition"], row["offset"], sid, cls)] += 1
+        out.append((row, sid, cls))
+    return out
+
+
+def test_body_check_agrees_with_brute_force(spark, odd):
+    want = Counter((row["topic"], row["partition"], row["offset"], sid, cls) for row, sid, cls in _brute_force_classes(odd))
     got = Counter(tuple(r) for r in frame_checks.frame_error_classes(spark, odd).collect())
     assert got == want
 
 
+def test_bad_frames_by_hour_agrees_with_brute_force(spark, odd):
+    import datetime as dt
+
+    want = Counter()
+    for row, _, cls in _brute_force_classes(odd):
+        if cls is not None:
+            ts = row["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+            want[(row["topic"], ts.replace(minute=0, second=0, microsecond=0), cls)] += 1
+    got = {(r[0], r[1], r[2]): r[3] for r in frame_checks.bad_frames_by_hour(spark, odd).collect()}
+    assert got == dict(want)
+
+
 def test_decoded_users_have_no_bad_enum_and_fill_missing_email(spark, odd):
     users = decoding.decode_users_typed(spark, odd)
     assert users.filter(~F.col("type").isin("ADMIN", "REGULAR")).count() == 0
