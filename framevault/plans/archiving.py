@@ -67,8 +67,13 @@ def archive_records(classified: DataFrame, minutes: int | None, shards: int, pan
     )
 
 
+# Rows of one archive file a single task writes before the file is split
+# into parts written by several tasks.
+MAX_ROWS_PER_TASK = 2_000_000
+
+
 def backfill(messages: DataFrame, registry: DataFrame, work_dir: str, minutes: int | None = 60, shards: int = 3,
-             token: str | None = None, codec: str = "null") -> Archive:
+             token: str | None = None, codec: str = "null", max_rows_per_task: int | None = MAX_ROWS_PER_TASK) -> Archive:
     """Archive a bounded message log once.
 
     The classified log is persisted so the Python body check runs once for
@@ -86,7 +91,8 @@ def backfill(messages: DataFrame, registry: DataFrame, work_dir: str, minutes: i
             *COORDINATES, "timestamp", "value", "error_class", "schema_id",
         ).write.mode("overwrite").parquet(archive.rejects)
         records = archive_records(classified.drop("value"), minutes, shards)
-        run_archive_write(records, registry, archive.base, archive.manifest, token, shards, codec=codec)
+        run_archive_write(records, registry, archive.base, archive.manifest, token, shards, codec=codec,
+                          max_rows_per_task=max_rows_per_task)
     finally:
         classified.unpersist()
     return archive

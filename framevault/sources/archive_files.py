@@ -159,15 +159,17 @@ class _FileWriter:
     """One open container file under staging; moved to its final path on close."""
 
     def __init__(self, fs, staging: str, final: str, schema_json: str, made_dirs: set | None = None,
-                 codec: str = "null"):
+                 codec: str = "null", part_of: str | None = None):
         self.fs = fs
         self.codec = codec
         self.made_dirs = set() if made_dirs is None else made_dirs
         self.final = final
         self.temp = f"{staging}/{uuid.uuid4().hex}.avro.tmp"
-        self.sync = hashlib.md5(final.encode("utf-8")).digest()
+        # A part holds blocks only; it takes the sync marker of the file it joins.
+        self.sync = hashlib.md5((part_of or final).encode("utf-8")).digest()
         self.stream = fs.open_output_stream(self.temp)
-        self.stream.write(_container_header(schema_json, self.sync, codec))
+        if part_of is None:
+            self.stream.write(_container_header(schema_json, self.sync, codec))
         self.block = bytearray()
         self.block_count = 0
         self.rows = 0
@@ -210,7 +212,7 @@ def _filesystem(uri: str):
 
 
 def _file_writer_task(base: str, staging: str, schemas: dict[str, str], interrupt_after_files: int | None = None,
-                      codec: str = "null"):
+                      codec: str = "null", parts: bool = False):
     """mapInArrow function: stream sorted rows into one file per path.
 
     ``interrupt_after_files`` simulates a crash for tests: the task fails
@@ -230,42 +232,117 @@ def _file_writer_task(base: str, staging: str, schemas: dict[str, str], interrup
 
         def finish():
             current.close()
-            done.append(meta + (current.rows, current.bytes))
+            if parts:
+                done.append(meta[:9] + (current.rows, current.bytes, meta[9]))
+            else:
+                done.append(meta + (current.rows, current.bytes))
 
         for batch in batches:
             cols = {name: batch.column(name) for name in batch.schema.names}
             paths = cols["path"].to_pylist()
+            part_nos = cols["part"].to_pylist() if parts else [None] * len(paths)
             bodies = cols["body"].to_pylist()
             keys = None
             for i, path in enumerate(paths):
-                if current is None or path != current_path:
+                if current is None or (path, part_nos[i]) != current_path:
                     if current is not None:
                         finish()
                     if keys is None:
                         keys = {k: cols[k].to_pylist() for k in
                                 ("record_name", "schema_md5", "dt", "window_start", "window_end", "pane_index", "is_final", "shard")}
-                    current_path = path
-                    current = _FileWriter(fs, staging_path, f"{base_path}/{path}", schemas[keys["schema_md5"][i]], made_dirs, codec)
+                    current_path = (path, part_nos[i])
+                    if parts:
+                        target = _part_path(staging_path, path, part_nos[i])
+                        current = _FileWriter(fs, staging_path, target, schemas[keys["schema_md5"][i]], made_dirs, codec,
+                                              part_of=f"{base_path}/{path}")
+                    else:
+                        current = _FileWriter(fs, staging_path, f"{base_path}/{path}", schemas[keys["schema_md5"][i]],
+                                              made_dirs, codec)
                     if interrupt_after_files is not None and len(done) + published >= interrupt_after_files:
                         current.stream.flush()
                         raise RuntimeError("archive write interrupted")
-                    meta = (f"{base.rstrip('/')}/{path}", keys["record_name"][i], keys["schema_md5"][i], keys["dt"][i],
-                            keys["window_start"][i], keys["window_end"][i], keys["pane_index"][i], keys["is_final"][i],
-                            keys["shard"][i])
+                    meta = (path if parts else f"{base.rstrip('/')}/{path}", keys["record_name"][i], keys["schema_md5"][i],
+                            keys["dt"][i], keys["window_start"][i], keys["window_end"][i], keys["pane_index"][i],
+                            keys["is_final"][i], keys["shard"][i])
+                    if parts:
+                        meta = meta + (part_nos[i],)
                 current.add(bodies[i])
             if len(done) >= 256:
                 published += len(done)
-                yield _manifest_batch(done)
+                yield _manifest_batch(done, parts)
                 done = []
         if current is not None:
             finish()
         if done:
-            yield _manifest_batch(done)
+            yield _manifest_batch(done, parts)
 
     return write
 
 
-def _manifest_batch(rows) -> pa.RecordBatch:
+def _part_path(staging_path: str, path: str, part: int) -> str:
+    return f"{staging_path}/parts/{hashlib.md5(path.encode('utf-8')).hexdigest()}/{part:05d}.blocks"
+
+
+def _join_parts_task(base: str, staging: str, schemas: dict[str, str], codec: str):
+    """mapInArrow function over part rows sorted by (path, part): write each
+    file's header, then copy its parts' blocks in order, and publish it."""
+
+    def join(batches):
+        fs, base_path = _filesystem(base)
+        _, staging_path = _filesystem(staging)
+        made_dirs: set = set()
+        groups: dict = {}
+        order: list = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["path"] not in groups:
+                    groups[row["path"]] = []
+                    order.append(row["path"])
+                groups[row["path"]].append(row)
+            if len(order) > 1:
+                for path in order[:-1]:
+                    yield _manifest_batch([_join_one(fs, base_path, staging_path, path, groups.pop(path), schemas, codec,
+                                                     made_dirs, base)])
+                order = order[-1:]
+        for path in order:
+            yield _manifest_batch([_join_one(fs, base_path, staging_path, path, groups.pop(path), schemas, codec,
+                                             made_dirs, base)])
+
+    return join
+
+
+def _join_one(fs, base_path, staging_path, path, rows, schemas, codec, made_dirs, base):
+    rows.sort(key=lambda r: r["part"])
+    final = f"{base_path}/{path}"
+    sync = hashlib.md5(final.encode("utf-8")).digest()
+    temp = f"{staging_path}/{uuid.uuid4().hex}.avro.tmp"
+    size = 0
+    with fs.open_output_stream(temp) as out:
+        header = _container_header(schemas[rows[0]["schema_md5"]], sync, codec)
+        out.write(header)
+        size += len(header)
+        for r in rows:
+            with fs.open_input_stream(_part_path(staging_path, path, r["part"])) as src:
+                while True:
+                    chunk = src.read(1 << 22)
+                    if not chunk:
+                        break
+                    out.write(chunk)
+                    size += len(chunk)
+    parent = final.rsplit("/", 1)[0]
+    if parent not in made_dirs:
+        fs.create_dir(parent, recursive=True)
+        made_dirs.add(parent)
+    fs.move(temp, final)
+    first = rows[0]
+    return (f"{base.rstrip('/')}/{path}", first["record_name"], first["schema_md5"], first["dt"], first["window_start"],
+            first["window_end"], first["pane_index"], first["is_final"], first["shard"], sum(r["rows"] for r in rows), size)
+
+
+PART_SCHEMA = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("part", T.IntegerType())])
+
+
+def _manifest_batch(rows, parts: bool = False) -> pa.RecordBatch:
     columns = list(zip(*rows))
     arrow = [
         pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string()),
@@ -274,6 +351,9 @@ def _manifest_batch(rows) -> pa.RecordBatch:
         pa.array(columns[6], pa.int64()), pa.array(columns[7], pa.bool_()), pa.array(columns[8], pa.int32()),
         pa.array(columns[9], pa.int64()), pa.array(columns[10], pa.int64()),
     ]
+    if parts:
+        arrow.append(pa.array(columns[11], pa.int32()))
+        return pa.RecordBatch.from_arrays(arrow, names=[f.name for f in PART_SCHEMA.fields])
     return pa.RecordBatch.from_arrays(arrow, names=[f.name for f in MANIFEST_SCHEMA.fields])
 
 
@@ -292,7 +372,7 @@ def destination_schemas(registry: DataFrame) -> dict[str, str]:
 
 def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: str, token: str, shards: int = 3,
                   partitions: int | None = None, interrupt_after_files: int | None = None,
-                  codec: str = "null") -> DataFrame:
+                  codec: str = "null", max_rows_per_task: int | None = None) -> DataFrame:
     """Write archive files for ``records`` and return the manifest (lazily).
 
     ``records`` holds ``record_name, schema_md5, window_start, window_end,
@@ -300,20 +380,41 @@ def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: s
     unwindowed input. One shuffle on the file key spreads files across
     tasks; the sort keeps each file's rows together so a task streams one
     file at a time. A destination window never has more than ``shards``
-    files per pane, which also bounds how much of a hot destination one
-    task writes.
+    files per pane. With ``max_rows_per_task``, a file holding more rows is
+    written as parts by several tasks and joined without decoding, so no
+    task writes more than about that many rows of a hot destination window.
     """
     schemas = destination_schemas(registry)
     keyed = records.withColumn("path", archive_path(token, shards))
-    n = partitions or records.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    shuffled = keyed.repartition(int(n), "path").sortWithinPartitions("path")
+    n = int(partitions or records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = ["path", "record_name", "schema_md5", "dt", "window_start", "window_end", "pane_index", "is_final", "shard", "body"]
-    return shuffled.select(*columns).mapInArrow(
+    if max_rows_per_task is None:
+        shuffled = keyed.repartition(n, "path").sortWithinPartitions("path")
+        return shuffled.select(*columns).mapInArrow(
+            _file_writer_task(base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
+    # Files with more rows than one task should write are split into parts
+    # written by several tasks, then joined byte-wise (headers and blocks only).
+    sizes = keyed.groupBy("path").agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.filter(F.col("_rows") > max_rows_per_task).select(
+        "path", F.ceil(F.col("_rows") / F.lit(max_rows_per_task)).cast("int").alias("_parts"))
+    # One row per hot file, and a hot file holds more than max_rows_per_task rows, so
+    # this table has at most total rows / max_rows_per_task rows.
+    marked = keyed.join(F.broadcast(hot), "path", "left")
+    direct = marked.filter(F.col("_parts").isNull()).repartition(n, "path").sortWithinPartitions("path")
+    written = direct.select(*columns).mapInArrow(
         _file_writer_task(base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
+    split = marked.filter(F.col("_parts").isNotNull()).withColumn(
+        "part", F.floor(F.rand(17) * F.col("_parts")).cast("int"))
+    part_rows = split.repartition(n, "path", "part").sortWithinPartitions("path", "part").select(*columns, "part").mapInArrow(
+        _file_writer_task(base, staging, schemas, None, codec, parts=True), PART_SCHEMA)
+    joined = part_rows.repartition(n, "path").sortWithinPartitions("path", "part").mapInArrow(
+        _join_parts_task(base, staging, schemas, codec), MANIFEST_SCHEMA)
+    return written.unionByName(joined)
 
 
 def run_archive_write(records: DataFrame, registry: DataFrame, base: str, manifest_path: str, token: str,
-                      shards: int = 3, staging: str | None = None, codec: str = "null") -> DataFrame:
+                      shards: int = 3, staging: str | None = None, codec: str = "null",
+                      max_rows_per_task: int | None = None) -> DataFrame:
     """Write the files, then save the manifest last; return the saved manifest.
 
     The staging folder is created for this run and removed once every file
@@ -323,7 +424,8 @@ def run_archive_write(records: DataFrame, registry: DataFrame, base: str, manife
     staging = staging or f"{base.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     if codec not in CODECS:
         raise ValueError(f"codec must be one of {CODECS}")
-    manifest = write_archive(records, registry, base, staging, token, shards, codec=codec)
+    manifest = write_archive(records, registry, base, staging, token, shards, codec=codec,
+                             max_rows_per_task=max_rows_per_task)
     manifest.write.mode("append").parquet(manifest_path)
     fs, staging_path = _filesystem(staging)
     info = fs.get_file_info(staging_path)

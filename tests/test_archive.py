@@ -179,3 +179,23 @@ def test_compressed_archives_read_back_alike(spark, odd):
     with pytest.raises(ValueError):
         archive_files.run_archive_write(spark.range(0).select(F.lit(None).alias("x")), table(spark, odd, "schema_versions"),
                                         "/unused", "/unused", "tok", codec="lz4")
+
+
+def test_hot_files_are_split_across_tasks_and_joined(spark, odd):
+    """With a tiny per-task row limit every file is written as parts and joined."""
+    plain = archiving.backfill(table(spark, odd, "messages"), table(spark, odd, "schema_versions"),
+                               new_work_dir(spark, "t-plain"), minutes=1440, shards=1, max_rows_per_task=None)
+    for codec in ("null", "snappy"):
+        split = archiving.backfill(table(spark, odd, "messages"), table(spark, odd, "schema_versions"),
+                                   new_work_dir(spark, f"t-split-{codec}"), minutes=1440, shards=1, max_rows_per_task=7,
+                                   codec=codec)
+        a = Counter((r["record_name"], r["schema_md5"], r["dt"], r["rows"]) for r in plain.manifest_df(spark).collect())
+        b = Counter((r["record_name"], r["schema_md5"], r["dt"], r["rows"]) for r in split.manifest_df(spark).collect())
+        assert a == b
+        found = archive_files.read_record_counts(spark, split.base).groupBy("record_name", "schema_md5", "dt").count().collect()
+        assert Counter((r[0], r[1], r[2], r[3]) for r in found) == a
+        bodies_plain = Counter(bytes(r["body"]) for r in archiving.archived_records_bodies(spark, plain.manifest_df(spark)).collect())
+        bodies_split = Counter(bytes(r["body"]) for r in archiving.archived_records_bodies(spark, split.manifest_df(spark)).collect())
+        assert bodies_plain == bodies_split
+        leftovers = [p for p in os.listdir(split.base) if p.startswith("_staging")]
+        assert leftovers == []
