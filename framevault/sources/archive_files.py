@@ -394,11 +394,20 @@ def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: s
             _file_writer_task(base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
     # Files with more rows than one task should write are split into parts
     # written by several tasks, then joined byte-wise (headers and blocks only).
-    sizes = keyed.groupBy("path").agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.filter(F.col("_rows") > max_rows_per_task).select(
-        "path", F.ceil(F.col("_rows") / F.lit(max_rows_per_task)).cast("int").alias("_parts"))
-    # One row per hot file, and a hot file holds more than max_rows_per_task rows, so
-    # this table has at most total rows / max_rows_per_task rows.
+    # Rows per file, counted on the file key; the path is formatted only for
+    # the aggregated rows.
+    file_key = ["record_name", "schema_md5", "window_start", "window_end", "dt", "pane_index", "is_final", "shard"]
+    sizes = records.groupBy(*file_key).agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per hot file, and a hot file holds more than max_rows_per_task
+    # rows, so this list has at most total rows / max_rows_per_task entries.
+    hot_rows = sizes.filter(F.col("_rows") > max_rows_per_task).select(
+        archive_path(token, shards).alias("path"),
+        F.ceil(F.col("_rows") / F.lit(max_rows_per_task)).cast("int").alias("_parts")).collect()
+    if not hot_rows:
+        shuffled = keyed.repartition(n, "path").sortWithinPartitions("path")
+        return shuffled.select(*columns).mapInArrow(
+            _file_writer_task(base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
+    hot = records.sparkSession.createDataFrame(hot_rows, "path string, _parts int")
     marked = keyed.join(F.broadcast(hot), "path", "left")
     direct = marked.filter(F.col("_parts").isNull()).repartition(n, "path").sortWithinPartitions("path")
     written = direct.select(*columns).mapInArrow(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from framevault.operators.frames import classify_frames
 from framevault.plans import archiving, decoding, streaming_jobs
 from framevault.session import new_work_dir
+from framevault.session import AVRO
 from framevault.sources import archive_files
 from framevault.sources.tables import table
 from tests.compare import norm
@@ -199,3 +200,27 @@ def test_hot_files_are_split_across_tasks_and_joined(spark, odd):
         assert bodies_plain == bodies_split
         leftovers = [p for p in os.listdir(split.base) if p.startswith("_staging")]
         assert leftovers == []
+
+
+def test_hot_unwindowed_file_is_split_too(spark, odd):
+    from framevault.plans.producing import split_conforming
+    from framevault.operators.encode import encode_bodies
+    from framevault.sources.registry import describe_schemas, record_schema_json
+
+    registry = table(spark, odd, "schema_versions")
+    schema = record_schema_json(registry, 7)
+    good, _ = split_conforming(table(spark, odd, "profiles"), schema)
+    dest = describe_schemas(registry).filter("schema_id = 7").first()
+    records = encode_bodies(good, schema, ["profile_id"]).select(
+        F.lit(dest["record_name"]).alias("record_name"), F.lit(dest["schema_md5"]).alias("schema_md5"),
+        F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("timestamp").alias("window_end"),
+        F.lit(None).cast("string").alias("dt"), F.lit(0).cast("long").alias("pane_index"), F.lit(False).alias("is_final"),
+        F.lit(0).alias("shard"), "body")
+    work = new_work_dir(spark, "t-split-unwindowed")
+    base = os.path.join(work, "archive")
+    manifest = archive_files.run_archive_write(records, registry, base, os.path.join(work, "manifest"), "tok", shards=1,
+                                               max_rows_per_task=10)
+    assert manifest.count() == 1 and manifest.first()["rows"] == good.count()
+    back = spark.read.format(AVRO).load(os.path.join(base, dest["record_name"]))
+    assert back.count() == good.count()
+    assert os.path.isdir(os.path.join(work, "archive")) and not [p for p in os.listdir(base) if p.startswith("_staging")]
