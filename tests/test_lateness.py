@@ -37,3 +37,23 @@ def test_timing_boundaries(spark):
     df = spark.createDataFrame([(end, c) for c, _ in cases], "window_end timestamp, clock timestamp")
     got = [r[0] for r in df.select(timing(F.col("window_end"), F.col("clock"), 60)).collect()]
     assert got == [t for _, t in cases]
+
+
+@pytest.mark.parametrize("minutes,crosses", [(90, False), (100, True)])
+def test_windows_are_epoch_aligned_and_dated_by_start(spark, odd, minutes, crosses):
+    import datetime as dt
+
+    from framevault.plans.routing import tumbling_windows
+
+    rows = tumbling_windows(spark, odd, minutes=minutes).collect()
+    epoch = dt.datetime(1970, 1, 1)
+    crossing = 0
+    for r in rows:
+        start = r["window_start"]
+        assert ((start - epoch).total_seconds() / 60) % minutes == 0
+        assert r["window_end"] - start == dt.timedelta(minutes=minutes)
+        assert start <= r["timestamp"] < r["window_end"]
+        assert r["dt"] == start.date().isoformat()
+        crossing += r["window_end"].date() != start.date() and r["window_end"].time() != dt.time(0)
+    # A day is 16 windows of 90 minutes, so those never cross midnight; 100-minute windows do.
+    assert (crossing > 0) == crosses
