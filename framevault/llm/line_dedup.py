@@ -35,7 +35,7 @@ def _line_hashes(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[
         yield pa.RecordBatch.from_arrays(columns, ["key", "at", "line"])
 
 
-def drop_shared_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", min_documents: int = 2, min_chars: int = 10) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", min_documents: int = 2, min_chars: int = 10, carry: list[str] | None = None) -> DataFrame:
     """Drop lines whose normalised form occurs in ``min_documents`` or more.
 
     Lines end at ``\\n``; their form is stripped of white space at both ends and
@@ -43,13 +43,13 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
     document with the smallest ``key`` keeps all its copies of a shared line.
 
     Returns ``key``, ``text`` (the kept lines joined by ``\\n``), ``n_lines`` and
-    ``n_dropped``. Null or empty text is one empty line. ``key`` names a
+    ``n_dropped``, then the columns of ``docs`` named in ``carry``. Null or empty text is one empty line. ``key`` names a
     document: rows that repeat it count as one document when lines are counted,
     and each gets a result. A null key is its own document, larger than all.
     """
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.struct(F.lit(0), *(carry or [])).alias("rest"))
     kind = rows.schema["key"].dataType.simpleString()
-    lines = rows.mapInArrow(lambda batches: _line_hashes(batches, min_chars), f"key {kind}, at int, line long")
+    lines = rows.select("key", "text").mapInArrow(lambda batches: _line_hashes(batches, min_chars), f"key {kind}, at int, line long")
     shared = (
         lines.groupBy("line", "key").agg(F.lit(1).alias("one"))
         .groupBy("line").agg(F.count("*").alias("documents"), F.min("key").alias("keeper"))
@@ -67,8 +67,8 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"), lambda i: F.element_at("lines", i + 1))
     return (
         rows.join(dropped, F.col("key").eqNullSafe(F.col("of")), "left")
-        .select("key", split.alias("lines"), gone.alias("gone"))
-        .select(F.col("key").alias(key), F.array_join(kept, "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"), F.size("gone").cast("long").alias("n_dropped"))
+        .select("key", split.alias("lines"), gone.alias("gone"), "rest")
+        .select(F.col("key").alias(key), F.array_join(kept, "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"), F.size("gone").cast("long").alias("n_dropped"), *(F.col("rest")[x].alias(x) for x in carry or []))
     )
 
 

@@ -148,10 +148,11 @@ def _curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return max(float(beta[0]), 1e-3), float(beta[1])
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", key: str = "doc_id", threshold: float = 0.3) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", key: str = "doc_id", threshold: float = 0.3, carry: list[str] | None = None) -> DataFrame:
     """Score each text from 0 to 1 and predict 1 from ``threshold`` on.
 
-    Returns ``key``, ``score`` and ``predicted``. Null text scores like an empty
+    Returns ``key``, ``score`` and ``predicted``, or, with ``carry``, those
+    columns of ``docs`` and ``predicted``. Null text scores like an empty
     one: the score of a document without n-grams. Repeated rows repeat.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
@@ -160,9 +161,10 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", key:
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sent.value.scores([(x or "").encode() for x in batch.column(1).to_pylist()]))], ["key", "score"])
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select((F.struct(*carry) if carry else F.col(key)).alias("key"), F.col(text).alias("text"))
     scored = rows.mapInArrow(score, f"key {rows.schema['key'].dataType.simpleString()}, score double")
-    return scored.select(F.col("key").alias(key), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    returned = [F.col("key")[x].alias(x) for x in carry] if carry else [F.col("key").alias(key), F.col("score")]
+    return scored.select(*returned, (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
