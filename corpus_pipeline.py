@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framevault.llm.common import written
+from framevault.llm.jaccard_join import near_duplicate_groups
 from framevault.llm.line_dedup import drop_shared_lines
+from framevault.llm.phrase_index import find_leaks
+from framevault.llm.piece_tokens import encode_pieces, vocabulary
 from framevault.llm.quality_classifier import learn_quality, score_quality
 from framevault.sources.tables import table
 
@@ -23,14 +26,35 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that an earlier document holds; documents left empty go."""
-    kept = drop_shared_lines(docs, carry=docs.columns)
-    return kept.where((F.length("text") > 0) | (F.col("n_dropped") == 0)).select(docs.columns)
+    """Drop lines that an earlier document holds, and documents of which nothing is left."""
+    others = [x for x in docs.columns if x not in ("doc_id", "text", "n_chars")]
+    kept = drop_shared_lines(docs, carry=others).withColumn("n_chars", F.length("text").cast("long"))
+    return kept.where("n_chars > 0 or n_dropped = 0").select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the smallest doc_id of each near-duplicate group, in one row."""
+    first = near_duplicate_groups(docs).where("component_id <=> doc_id").select(F.col("doc_id").alias("first"))
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["doc_id"])
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of the benchmark."""
+    leaking = find_leaks(docs, table(spark, sf_dir, "benchmark")).where("n_hit > 0").select(F.col("doc_id").alias("leaking"))
+    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+
+
+def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of the documents that are left."""
+    return encode_pieces(docs, vocabulary(), carry=["lang", "source"]).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
     ("quality classifier", keep_good_documents),
     ("line dedup", drop_repeated_lines),
+    ("near-duplicate join", keep_one_of_each_group),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("piece encoding", tokenise),
 ]
 
 
