@@ -6,9 +6,9 @@ of a corpus share nothing and a pivot tells nothing about them. Each meeting
 group is then joined around pivots: every member's distance to the pivot is
 measured once; those within the radius belong to the pivot's region and are
 linked to it, so pairs among them need no comparison. Members outside the region
-go on with a new pivot, together with the region's boundary: by the triangle
-inequality only members whose distance to the pivot differs by at most the
-radius can be close. The recursion ends when no group is left.
+become the next pivots. They meet only the boundary of other regions: by the
+triangle inequality, members whose distances to the first pivot differ by more
+than the radius can't be close. The recursion ends when every group is one region.
 """
 
 from __future__ import annotations
@@ -128,21 +128,29 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     profiles = written(_profiles(docs, width), "profiles")
     classes = profiles.where("set is not null").groupBy("set").agg(F.min("key").alias("least"), F.first("keys").alias("keys"))
     group = Window.partitionBy("meeting")
-    meetings = classes.select("set", F.explode("keys").alias("meeting")).withColumns({"pivot": F.min("set").over(group), "members": F.count("*").over(group)})
-    meetings = written(meetings.where("members > 1").select("meeting", "set", "pivot"), "meetings")
-
-    names = profiles.select("key", "set").join(meetings.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"))
+    meetings = classes.select("set", F.explode("keys").alias("meeting")).withColumn("members", F.count("*").over(group))
+    meetings = written(meetings.where("members > 1"), "meetings")
+    # The member that meets the most others is the centre of its copies and the best first pivot.
+    central = meetings.groupBy("set").agg(F.sum("members").alias("met"))
+    first = meetings.join(central, "set").withColumn("pivot", F.max(F.struct("met", "set")).over(group)["set"])
+    meetings = written(first.select("meeting", "set", "pivot"), "meetings")
+
+    names = profiles.select("key", "set").join(central, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"))
     sets = written(_shingles(docs.join(names.select("key").distinct(), "key", "left_semi"), width).dropDuplicates(["set"]), "shingles")
-    links = None
+    measured = written(_distances(meetings.where("set != pivot").select("set", "pivot").distinct(), sets), "distances")
+    near = 100 * F.col("shared") >= similarity * F.col("total")
+    links = measured.where(near).select("set", "pivot")
+    rest = meetings.join(measured, ["set", "pivot"]).select("meeting", "set", (1 - F.col("shared") / F.col("total")).alias("distance"))
+    roots, pivots = _components(links), 8
     while True:
-        pairs = meetings.where("set != pivot").select("set", "pivot").distinct()
-        measured = written(_distances(pairs, sets), "distances")
-        close = measured.where(100 * F.col("shared") >= similarity * F.col("total")).select("set", "pivot")
-        links = close if links is None else links.union(close)
-        meetings = written(_next_round(meetings, measured, similarity), "meetings")
-        if meetings.isEmpty():
+        rest = written(_open_groups(rest, roots), "meetings")
+        if rest.isEmpty():
             break
-    roots = _components(links)
+        pairs = _boundary_pairs(rest, pivots, 1 - similarity / 100)
+        more = written(_distances(pairs, sets).where(near).select("set", "pivot"), "distances")
+        links = links.union(more)
+        roots = _components(links)
+        rest, pivots = rest.where(F.col("turn") > pivots).select("meeting", "set", "distance"), pivots * 8
     named = classes.select("set", "least").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = named.groupBy("root").agg(F.min("least").alias("component"))
     found = named.join(smallest, "root").select("set", "component")
@@ -163,25 +171,22 @@ def _shingles(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("key", "text").mapInArrow(collect, "set long, shingles binary")
 
 
-def _next_round(meetings: DataFrame, measured: DataFrame, similarity: int) -> DataFrame:
-    """Meeting groups that still hold undecided pairs, with their next pivot.
-
-    A member inside the pivot's region stays only if its distance to the pivot
-    is within the radius of that of some member outside."""
-    radius = 1 - similarity / 100
-    distance = 1 - F.col("shared") / F.col("total")
-    outside = 100 * F.col("shared") < similarity * F.col("total")
+def _open_groups(meetings: DataFrame, roots: DataFrame) -> DataFrame:
+    """Meeting groups whose members are not all linked yet, and each member's
+    turn as a pivot: members of the group's smallest regions come first."""
     group = Window.partitionBy("meeting")
-    rest = (
-        meetings.where("set != pivot").join(measured, ["set", "pivot"])
-        .select("meeting", "set", distance.alias("distance"), outside.alias("outside"))
-        .withColumns({
-            "nearest": F.min(F.when(F.col("outside"), F.col("distance"))).over(group),
-            "next": F.min(F.when(F.col("outside"), F.col("set"))).over(group),
-        })
-        .where(F.col("outside") | (F.col("distance") >= F.col("nearest") - radius - 1e-9))
-    )
-    return rest.withColumn("left", F.count("*").over(group)).where("left > 1").select("meeting", "set", F.col("next").alias("pivot"))
+    rooted = meetings.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    several = rooted.withColumn("linked", F.min("root").over(group) == F.max("root").over(group)).where("not linked")
+    sized = several.withColumn("region", F.count("*").over(Window.partitionBy("meeting", "root")))
+    return sized.withColumn("turn", F.row_number().over(group.orderBy("region", "root", "set"))).select("meeting", "set", "distance", "root", "turn")
+
+
+def _boundary_pairs(groups: DataFrame, pivots: int, radius: float) -> DataFrame:
+    """Pairs of the next pivots with members of other regions that the triangle
+    inequality leaves: their distances to the first pivot differ by the radius at most."""
+    chosen = groups.where(F.col("turn") <= pivots).select("meeting", F.col("set").alias("pivot"), F.col("distance").alias("at"), F.col("root").alias("region"), F.col("turn").alias("before"))
+    close = F.abs(F.col("distance") - F.col("at")) <= radius + 1e-9
+    return groups.join(chosen, "meeting").where((F.col("turn") > F.col("before")) & (F.col("root") != F.col("region")) & close).select(F.least("set", "pivot").alias("set"), F.greatest("set", "pivot").alias("pivot")).distinct()
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
