@@ -1,7 +1,7 @@
 """Removal of long substrings that an earlier document holds.
 
 Sorting every suffix of a corpus would shuffle it many times over, so suffixes
-are first narrowed down. In each 50-byte string the 16-byte part with the
+are first narrowed down. In each 50-byte string the 20-byte part with the
 smallest hash is its anchor; equal strings have equal anchors. Strings whose
 anchor occurs once in the corpus can't repeat. The others are sent, with their
 neighbours as one snippet, to the task that owns the anchor, and sorted there as
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from framevault.llm.common import slices, written
 from framevault.sources.tables import table
 
-LENGTH, ANCHOR = 50, 16
+LENGTH, ANCHOR = 50, 20
 #: Anchor places in one string.
 SPAN = LENGTH - ANCHOR + 1
 PLACE = np.uint64((1 << 28) - 1)
@@ -47,13 +47,18 @@ def find_runs(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     if n <= 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     words = _words(data)
-    hashes = words[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (words[8:] + np.uint64(0x632BE59BD9B4E019)) * np.uint64(0xD6E8FEB86659FD93)
-    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    hashes = np.zeros(len(data) - ANCHOR + 1, np.uint64)
+    for at in (*range(0, ANCHOR - 8, 8), ANCHOR - 8):
+        hashes = (hashes ^ words[at : at + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(32)
     least = (hashes & ~PLACE) | np.arange(len(hashes), dtype=np.uint64)
-    for step in (1, 2, 4, 8, 16):
-        least = np.minimum(least[:-step], least[step:])
-    least = np.minimum(least[:n], least[SPAN - 32 : SPAN - 32 + n])
+    reach = 1
+    while 2 * reach <= SPAN:
+        least = np.minimum(least[:-reach], least[reach:])
+        reach *= 2
+    least = np.minimum(least[:n], least[SPAN - reach :][:n])
     anchors = (least & PLACE).astype(np.int64)
     ends = np.cumsum(sizes)
     whole = np.ones(n, bool)
@@ -139,11 +144,15 @@ class Block:
         return runs, first, distinct[np.argsort(self.name[runs[distinct]], kind="stable")]
 
 
+def _packed(texts: list[bytes]) -> bytes:
+    return pa.compress(b"".join(texts), "zstd", asbytes=True)
+
+
 def _by_bucket(block: int, bucket: np.ndarray, columns: dict[str, list[bytes] | np.ndarray]) -> Iterator[dict]:
     """One row for each bucket, of values that are in bucket order."""
     bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else []
     for a, b in zip(bounds, bounds[1:]):
-        yield {"block": block, "bucket": int(bucket[a]), **{k: b"".join(v[a:b]) if isinstance(v, list) else v[a:b].tobytes() for k, v in columns.items()}}
+        yield {"block": block, "bucket": int(bucket[a]), **{k: _packed(v[a:b]) if isinstance(v, list) else v[a:b].tobytes() for k, v in columns.items()}}
 
 
 def _table(rows: list[dict], **types: pa.DataType) -> pa.Table:
@@ -160,7 +169,7 @@ def drop_repeated_substrings(docs: DataFrame, text: str = "text", key: str = "do
     other; a null key comes after all others.
     """
     blocks = _blocks(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")))
-    buckets = max(16, blocks.count())
+    buckets = max(16, blocks.count() // 4)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,7 +207,8 @@ def drop_repeated_substrings(docs: DataFrame, text: str = "text", key: str = "do
         rows = group.to_pylist()
         names, docs_, counts = (np.concatenate([np.frombuffer(x[c], t) for x in rows]) for c, t in (("names", np.uint32), ("docs", np.int64), ("counts", np.uint8)))
         counts = counts.astype(np.int64)
-        data = np.frombuffer(b"".join(x["texts"] for x in rows), np.uint8)
+        sizes = [int(np.frombuffer(x["counts"], np.uint8).sum(dtype=np.int64)) + (LENGTH - 1) * len(x["counts"]) for x in rows]
+        data = np.frombuffer(b"".join(pa.decompress(x["texts"], n, "zstd", asbytes=True) for x, n in zip(rows, sizes, strict=True)), np.uint8)
         lengths = counts + LENGTH - 1
         offsets = np.cumsum(lengths) - lengths
         order = np.argsort(names, kind="stable")
@@ -251,8 +261,8 @@ def drop_repeated_substrings(docs: DataFrame, text: str = "text", key: str = "do
 
     seen = blocks.mapInArrow(anchors, "block long, bucket int, names binary, several binary")
     shared = seen.groupBy("bucket").applyInArrow(repeated, "block long, bucket int, names binary")
-    marked = blocks.join(shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "names")).alias("shared")), "block", "left")
-    marked = written(marked, "marked-blocks")
+    by_block = written(shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "names")).alias("shared")), "shared-anchors")
+    marked = blocks.join(by_block, "block", "left")
     sent = marked.mapInArrow(send, "block long, bucket int, names binary, docs binary, counts binary, texts binary")
     judged = sent.groupBy("bucket").applyInArrow(judge, "block long, bucket int, verdicts binary")
     answered = marked.join(judged.groupBy("block").agg(F.collect_list(F.struct("bucket", "verdicts")).alias("judged")), "block", "left")
