@@ -430,7 +430,7 @@ def run_archive_write(records: DataFrame, registry: DataFrame, base: str, manife
     has been moved out of it.
     """
     spark = records.sparkSession
-    staging = staging or f"{base.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    staging = staging or f"{base.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
     if codec not in CODECS:
         raise ValueError(f"codec must be one of {CODECS}")
     manifest = write_archive(records, registry, base, staging, token, shards, codec=codec,

@@ -36,7 +36,6 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str |
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(names))
         .option("startingOffsets", "earliest" if start == "none" else start)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
