@@ -27,7 +27,7 @@ PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "date": r"(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}",
+    "phone": r"\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{2,4}[ .-]?\d{2,4}(?:-\d{2,4})?|\+\d{1,3}(?:[ .-]\d{2,4}){2,4}|\+\d{8,15}",
     "card": r"\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{13,19}",
     "secret": r"[0-9a-f]{32,64}|[0-9A-F]{32,64}",
 }
