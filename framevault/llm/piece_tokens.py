@@ -26,8 +26,8 @@ from framevault.sources.tables import table
 MARK = "▁"
 #: A word with the marks before it. No piece spans the end of one.
 WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-#: Words whose pieces a task remembers between batches.
-REMEMBERED = 200_000
+#: Words whose pieces a worker process remembers between batches and tasks.
+REMEMBERED = 500_000
 
 
 @dataclass
@@ -35,7 +35,7 @@ class Pieces:
     """A subword vocabulary whose longer pieces are merged from shorter ones, best score first.
 
     ``whole`` are the pieces that merging their own text gives back, and
-    ``pairs`` remembers which pieces can follow each other."""
+    ``pairs`` remembers which pieces can follow each other, ``known`` the ids of words."""
 
     ids: dict[str, int]
     scores: dict[str, float]
@@ -44,6 +44,7 @@ class Pieces:
     longest: int
     whole: frozenset[str] = frozenset()
     pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
+    known: dict[str, np.ndarray] = field(default_factory=dict)
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
@@ -123,7 +124,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, text: str = "text", key: str
     sent = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, np.ndarray] = {}
+        known = sent.value.known
         for batch in slices(batches):
             texts = batch.column(1).to_pylist()
             words = [WORD.findall(MARK + x.replace(" ", MARK)) if x else [] for x in texts]
