@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from framevault.sources.tables import table
 
 #: Stands for a space inside pieces.
 MARK = "▁"
-#: A word with the marks before it. No piece spans the end of one.
-WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+#: Ways to cut text where no piece spans the cut, the finest first: runs of letters or
+#: of other characters, or words, each with the marks before it.
+LETTER = r"[^\W\d_¹²³]"
+CUTS = (re.compile(f"{MARK}*{LETTER}+|{MARK}*(?:(?!{LETTER})[^{MARK}])+|{MARK}+"), re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+"))
 #: Words whose pieces a worker process remembers between batches and tasks.
 REMEMBERED = 500_000
 
@@ -35,16 +38,21 @@ class Pieces:
     """A subword vocabulary whose longer pieces are merged from shorter ones, best score first.
 
     ``whole`` are the pieces that merging their own text gives back, and
-    ``pairs`` remembers which pieces can follow each other, ``known`` the ids of words."""
+    ``tails`` the lengths of those with the same last three characters.
+    ``ends`` remembers the lengths to try after three characters, ``pairs``
+    which pieces can follow each other, and ``known`` the ids of words.
+    ``words`` cuts text into what is encoded at once."""
 
     ids: dict[str, int]
     scores: dict[str, float]
     text: list[bytes]
     byte_ids: list[int]
-    longest: int
+    words: re.Pattern[str]
     whole: frozenset[str] = frozenset()
+    tails: dict[str, set[int]] = field(default_factory=dict)
+    ends: dict[str, list[int]] = field(default_factory=dict)
     pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
-    known: dict[str, np.ndarray] = field(default_factory=dict)
+    known: dict[str, list[int]] = field(default_factory=dict)
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
@@ -60,8 +68,10 @@ class Pieces:
             else:
                 ids[piece], scores[piece] = i, model.get_score(i)
                 text.append(piece.replace(MARK, " ").encode())
-        pieces = cls(ids, scores, text, byte_ids, max(map(len, ids), default=1))
+        pieces = cls(ids, scores, text, byte_ids, next(x for x in CUTS if all(map(x.fullmatch, ids))))
         pieces.whole = frozenset(x for x in ids if pieces.merge(x) == [x])
+        for piece in pieces.whole:
+            pieces.tails.setdefault(piece[-3:], set()).add(len(piece))
         return pieces
 
     def merge(self, text: str) -> list[str]:
@@ -84,10 +94,17 @@ class Pieces:
         fits = self.pairs[left, right] = self.merge(left + right) == [left, right]
         return fits
 
+    def lengths(self, tail: str) -> list[int]:
+        """Lengths of the pieces that may end with these characters, longest first."""
+        if len(self.ends) >= 300_000:
+            self.ends.clear()
+        found = self.ends[tail] = sorted({1}.union(*(self.tails.get(tail[i:], ()) for i in range(len(tail)))), reverse=True)
+        return found
+
     def encode_words(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
         """Piece ids of each distinct word, in sorted order."""
         last: list[str] = [""]
-        before, whole, longest, pairs = "", self.whole, self.longest, self.pairs
+        before, whole, ends, pairs = "", self.whole, self.ends, self.pairs
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
@@ -96,9 +113,13 @@ class Pieces:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - longest if end > longest else 0, end):
+                tail = word[end - 3 if end > 3 else 0 : end]
+                for length in ends.get(tail) or self.lengths(tail):
+                    start = end - length
+                    if start < 0:
+                        continue
                     piece = word[start:end]
-                    if piece in whole or start == end - 1:
+                    if length == 1 or piece in whole:
                         left = last[start]
                         fits = pairs.get((left, piece)) if start else True
                         if fits or fits is None and self.follows(left, piece):
@@ -127,15 +148,15 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, text: str = "text", key: str
         known = sent.value.known
         for batch in slices(batches):
             texts = batch.column(1).to_pylist()
-            words = [WORD.findall(MARK + x.replace(" ", MARK)) if x else [] for x in texts]
+            words = [sent.value.words.findall(MARK + x.replace(" ", MARK)) if x else [] for x in texts]
             distinct = set().union(*words)
             if len(known) > REMEMBERED:
                 known.clear()
-            known.update((w, np.array(ids, np.int32)) for w, ids in sent.value.encode_words([w for w in distinct if w not in known]))
+            known.update(sent.value.encode_words([w for w in distinct if w not in known]))
             number = {w: i for i, w in enumerate(distinct)}
             parts = [known[w] for w in distinct]
-            sizes = np.array([len(x) for x in parts], np.int64)
-            starts, flat = np.cumsum(sizes) - sizes, np.concatenate([np.empty(0, np.int32), *parts])
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+            starts, flat = np.cumsum(sizes) - sizes, np.fromiter(chain.from_iterable(parts), np.int32, sizes.sum())
             at = np.fromiter((number[w] for x in words for w in x), np.int64, sum(map(len, words)))
             own = sizes[at]
             ends = np.cumsum(own)
