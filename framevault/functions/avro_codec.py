@@ -19,8 +19,11 @@ import json
 import math
 import re
 import struct
+import sys
 from decimal import Decimal
 
+import numpy as np
+
 PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 
 _F32 = struct.Struct("<f")
@@ -33,6 +36,13 @@ class AvroError(ValueError):
     """A body or a schema that cannot be read."""
 
 
+def allow_deep_nesting() -> None:
+    """Let this process follow records nested some 300,000 levels deep.
+
+    The readers below are plain Python functions, whose calls take no C stack."""
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 1_000_000))
+
+
 # --------------------------------------------------------------------------
 # Schema model
 # --------------------------------------------------------------------------
@@ -349,13 +359,12 @@ def _json_str(s: str) -> str:
 
 
 def format_timestamp_micros(micros: int) -> str:
-    """ISO-8601 UTC text with six fractional digits, e.g. 2026-03-02T00:42:01.318328Z."""
-    ts = _EPOCH_TS + _dt.timedelta(microseconds=micros)
-    return ts.strftime("%Y-%m-%dT%H:%M:%S.") + f"{ts.microsecond:06d}Z"
+    """ISO-8601 UTC text with six fractional digits, e.g. 2026-03-02T00:42:01.318328Z, for any year."""
+    return f"{np.datetime64(micros // 1_000_000, 's')}.{micros % 1_000_000:06d}Z"
 
 
 def format_date_days(days: int) -> str:
-    return (_EPOCH_DAY + _dt.timedelta(days=days)).isoformat()
+    return str(np.datetime64(days, "D"))
 
 
 def compile_json_reader(node, _memo=None, sort_maps: bool = False):

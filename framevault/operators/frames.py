@@ -75,6 +75,7 @@ def _body_checker(schemas: dict[int, str] | None):
     """
 
     def check(batches):
+        avro_codec.allow_deep_nesting()
         compiled: dict = {}
 
         def skipper(schema_id, text):

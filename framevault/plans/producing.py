@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framevault.functions.avro_codec import parse_schema
 from framevault.operators.decode import decode_as
-from framevault.operators.encode import conformance, encode_bodies, encode_frames, violations
+from framevault.operators.encode import conformance, encode_frames, violations
 from framevault.operators.frames import split_frames
 from framevault.session import new_work_dir
 from framevault.sources.registry import record_schema_json
@@ -17,6 +18,7 @@ from framevault.sources.tables import spread, table
 
 PAYMENT_SCHEMA_ID = 5
 PROFILE_SCHEMA_ID = 7
+JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
 def _source(spark: SparkSession, tables_dir: str, name: str, schema_id: int):
@@ -82,14 +84,11 @@ def frame_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_export_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Conforming payments as JSON documents in schema 5's field order."""
-    from framevault.operators.decode import render_json
-
+    """Conforming payments as JSON documents in schema 5's field order, nulls included."""
     rows, schema = _source(spark, tables_dir, "payments", PAYMENT_SCHEMA_ID)
     good, _ = split_conforming(rows, schema)
-    bodies = encode_bodies(spread(good), schema, ["payment_id"]).withColumn("schema_id", F.lit(PAYMENT_SCHEMA_ID))
-    rendered = render_json(bodies, table(spark, tables_dir, "schema_versions"), ["payment_id"], "json")
-    return rendered.select("payment_id", "json")
+    fields = [f["name"] for f in parse_schema(schema)["fields"]]
+    return good.select("payment_id", F.to_json(F.struct(*fields), JSON_OPTIONS).alias("json"))
 
 
 # Reference SQL (DuckDB dialect) for the conformance checks above, spelled out

@@ -623,6 +623,7 @@ def read_container_json(files: DataFrame, path_column: str = "path", sort_maps:
     out_schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("record_json", T.StringType())])
 
     def run(batches):
+        avro_codec.allow_deep_nesting()
         renderers: dict = {}
         for batch in batches:
             for uri in batch.column(path_column).to_pylist():
@@ -657,6 +658,7 @@ def read_container_bodies(files: DataFrame, path_column: str = "path") -> DataFr
     out_schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("body", T.BinaryType())])
 
     def run(batches):
+        avro_codec.allow_deep_nesting()
         skippers: dict = {}
         for batch in batches:
             for uri in batch.column(path_column).to_pylist():

@@ -122,3 +122,15 @@ def test_huge_count_of_empty_items_is_skipped_without_looping():
     body.append(0)
     assert codec.compile_skipper(node)(bytes(body), 0) == len(body)
     assert codec.compile_fast_skipper(node)(bytes(body), 0) == len(body)
+
+
+def test_deep_chains_and_far_dates():
+    codec.allow_deep_nesting()
+    node = codec.parse_schema('{"type":"record","name":"Link","fields":[{"name":"next","type":["null","Link"]}]}')
+    levels = 5_000
+    body = b"\x02" * levels + b"\x00"
+    assert codec.compile_fast_skipper(node)(body, 0) == len(body)
+    assert codec.compile_json_reader(node)(body, 0)[0] == '{"next":' * (levels + 1) + "null" + "}" * (levels + 1)
+    assert codec.format_timestamp_micros(-1) == "1969-12-31T23:59:59.999999Z"
+    assert codec.format_timestamp_micros(2**63 - 1).startswith("294247-01-10T04:00:54.775807")
+    assert codec.format_date_days(2**31 - 1).startswith("5881580-07-11")
