@@ -212,13 +212,19 @@ def _unscaled(raw: bytes) -> int:
     return int.from_bytes(raw, "big", signed=True) if raw else 0
 
 
+def _members(union) -> list[int]:
+    """Positions of a union's branches other than null."""
+    return [i for i, b in enumerate(union["branches"]) if b["type"] != "null"]
+
+
 def compile_reader(node, _memo=None):
     """Return ``read(buf, pos) -> (value, pos)`` for a schema node.
 
     Values: enums are symbols, decimals ``Decimal``, dates days since 1970,
     timestamps microseconds since 1970 (UTC), maps dicts, records dicts,
-    a null-or-T union the T value or None, other unions a dict
-    ``{"member<i>": value}`` as Spark represents them.
+    a null-or-T, int-or-long or float-or-double union the value or None, other
+    unions a dict ``{"member<i>": value}`` as Spark represents them, counting
+    the branches other than null.
     """
     memo = {} if _memo is None else _memo
     if id(node) in memo:
@@ -303,14 +309,16 @@ def compile_reader(node, _memo=None):
     if t == "union":
         branches = node["branches"]
         readers = [compile_reader(b, memo) for b in branches]
-        nullable_single = len(branches) == 2 and sum(b["type"] == "null" for b in branches) == 1
-        keys = [f"member{i}" for i in range(len(branches))]
+        members = _members(node)
+        kinds = {branches[i]["type"] for i in members}
+        plain = len(members) == 1 or kinds in ({"int", "long"}, {"float", "double"})
+        keys = {i: f"member{n}" for n, i in enumerate(members)}
         def rd(buf, pos):
             i, pos = read_int(buf, pos)
             if not 0 <= i < len(readers):
                 raise AvroError("union branch out of range")
             v, pos = readers[i](buf, pos)
-            if nullable_single or v is None:
+            if plain or v is None:
                 return v, pos
             return {keys[i]: v}, pos
         return rd
@@ -643,6 +651,8 @@ def _fits(node, v) -> bool:
     if t == "boolean":
         return isinstance(v, bool)
     if t in ("int", "long"):
+        if t == "int" and isinstance(v, int) and not -(2**31) <= v < 2**31:
+            return False
         return not isinstance(v, bool) and isinstance(v, (int, _dt.date))
     if t in ("float", "double"):
         return isinstance(v, (int, float)) and not isinstance(v, bool)
@@ -749,9 +759,10 @@ def compile_writer(node, _memo=None):
     if t == "union":
         branches = node["branches"]
         writers = [compile_writer(b, memo) for b in branches]
+        members = _members(node)
         def wr(v, out):
             if isinstance(v, dict) and len(v) == 1 and next(iter(v)).startswith("member"):
-                i = int(next(iter(v))[6:])
+                i = members[int(next(iter(v))[6:])]
                 write_long(out, i)
                 writers[i](v[next(iter(v))], out)
                 return

@@ -134,3 +134,13 @@ def test_deep_chains_and_far_dates():
     assert codec.format_timestamp_micros(-1) == "1969-12-31T23:59:59.999999Z"
     assert codec.format_timestamp_micros(2**63 - 1).startswith("294247-01-10T04:00:54.775807")
     assert codec.format_date_days(2**31 - 1).startswith("5881580-07-11")
+
+
+def test_unions_count_branches_as_spark_does():
+    node = codec.parse_schema('["null", "int", "string"]')
+    for value, body in ((None, b"\x00"), ({"member0": 3}, b"\x02\x06"), ({"member1": "a"}, b"\x04\x02a")):
+        assert codec.compile_reader(node)(body, 0)[0] == value
+        assert codec.encode(node, value) == body
+    number = codec.parse_schema('["int", "long"]')
+    for value in (3, 2**40):
+        assert codec.compile_reader(number)(codec.encode(number, value), 0)[0] == value

@@ -137,3 +137,13 @@ def test_large_registry_path_gives_same_rows(spark, odd, monkeypatch):
     monkeypatch.undo()
     assert large == small
     assert classes == Counter(tuple(r) for r in frame_checks.frame_error_classes(spark, odd).collect())
+
+
+def test_typed_decode_of_a_union_with_several_branches(spark):
+    from framevault.operators.decode import decode_as
+
+    schema = '{"type":"record","name":"Reading","fields":[{"name":"value","type":["null","int","string"]}]}'
+    registry = spark.createDataFrame([(1, schema)], "schema_id int, schema string")
+    bodies = spark.createDataFrame([(1, bytearray(x)) for x in (b"\x00", b"\x02\x06", b"\x04\x02a")], "schema_id int, body binary")
+    found = [r[0] and tuple(r[0]) for r in decode_as(bodies, registry, schema, ["schema_id"]).select("record.value").collect()]
+    assert found == [None, (3, None), (None, "a")]
