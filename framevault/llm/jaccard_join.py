@@ -116,6 +116,17 @@ def _components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _join_regions(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` once further links join some of the regions: only the regions'
+    names are searched anew, not all links within them."""
+    ends = links.select("set").union(links.select("pivot")).distinct()
+    named = written(roots.join(ends, "set", "full").select("set", F.coalesce("root", "set").alias("root")), "roots")
+    across = links.join(named, "set").join(named.select(F.col("set").alias("pivot"), F.col("root").alias("other")), "pivot")
+    joined = _components(across.select(F.col("root").alias("set"), F.col("other").alias("pivot")))
+    lowest = joined.select(F.col("set").alias("root"), F.col("root").alias("lowest"))
+    return written(named.join(lowest, "root", "left").select("set", F.coalesce("lowest", "root").alias("root")), "roots")
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: int = 75, width: int = 5) -> DataFrame:
     """Group documents linked by a similarity of ``similarity`` percent or more.
 
@@ -148,8 +159,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
             break
         pairs = _boundary_pairs(rest, pivots, 1 - similarity / 100)
         more = written(_distances(pairs, sets).where(near).select("set", "pivot"), "distances")
-        links = links.union(more)
-        roots = _components(links)
+        if not more.isEmpty():
+            roots = _join_regions(roots, more)
         rest, pivots = rest.where(F.col("turn") > pivots).select("meeting", "set", "distance"), pivots * 8
     named = classes.select("set", "least").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = named.groupBy("root").agg(F.min("least").alias("component"))
