@@ -63,7 +63,7 @@ def archive_records(classified: DataFrame, minutes: int | None, shards: int, pan
     return windowed.select(
         "record_name", "schema_md5", "window_start", "window_end", "dt",
         F.lit(pane_index).cast("long").alias("pane_index"), F.lit(is_final).alias("is_final"),
-        shard_of(shards, *COORDINATES).alias("shard"), "body",
+        shard_of(shards, *COORDINATES).alias("shard"), F.xxhash64(*COORDINATES).alias("spot"), "body",
     )
 
 
@@ -85,6 +85,8 @@ def backfill(messages: DataFrame, registry: DataFrame, work_dir: str, minutes: i
     archive = Archive(base=os.path.join(work_dir, "archive"), manifest=os.path.join(work_dir, "manifest"),
                       rejects=os.path.join(work_dir, "rejects"), token=token)
     classified = classify_frames(spread(messages), registry, keep=COORDINATES + ["timestamp", "value"])
+    # A valid message is kept as its body alone, so no payload is stored twice.
+    classified = classified.withColumn("value", F.when(F.col("error_class").isNotNull(), F.col("value")))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classified.filter(F.col("error_class").isNotNull()).select(
@@ -101,10 +103,17 @@ def backfill(messages: DataFrame, registry: DataFrame, work_dir: str, minutes: i
 _ARCHIVES: dict[tuple, Archive] = {}
 
 
+def _version_of(spark: SparkSession, tables_dir: str) -> int:
+    """A hash of the paths, sizes and times of the files that the archive is made from."""
+    paths = [os.path.join(tables_dir, f"{name}.parquet") for name in ("messages", "schema_versions")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def archive_of(spark: SparkSession, tables_dir: str, minutes: int | None = 60, shards: int = 3) -> Archive:
-    """The backfill archive of a table folder, built once per session and
-    settings and reused by the read-back jobs."""
-    key = (id(spark.sparkContext), os.path.abspath(tables_dir), minutes, shards)
+    """The backfill archive of a table folder, built once per session, settings
+    and state of the tables, and reused by the read-back jobs."""
+    key = (id(spark.sparkContext), _version_of(spark, tables_dir), minutes, shards)
     found = _ARCHIVES.get(key)
     if found is None or not os.path.exists(found.manifest.replace("file:", "")) and "://" not in found.manifest:
         found = backfill(table(spark, tables_dir, "messages"), table(spark, tables_dir, "schema_versions"),
@@ -288,23 +297,19 @@ def render_json_by_fingerprint(df: DataFrame, schemas: dict[str, str]) -> DataFr
     return render_json(df, schemas, keep, sort_maps=True, schema_key="schema_md5")
 
 
-def archived_records_json(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    """Every record in the manifest's files as ``record_name, schema_md5,
-    record_json`` (maps sorted by key so equal records render equally)."""
+def archived_records_json(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Every record in ``files`` (a manifest or ``list_archive``) as ``record_name,
+    schema_md5, record_json`` (maps sorted by key so equal records render equally)."""
     from framevault.sources.archive_files import read_container_json
 
-    files = manifest.select("path", "record_name", "schema_md5")
-    records = read_container_json(spread(files.select("path")), sort_maps=True)
-    return records.join(F.broadcast(files), "path").select("record_name", "schema_md5", "record_json")
+    return read_container_json(spread(files), keep=("record_name", "schema_md5"), sort_maps=True)
 
 
-def archived_records_bodies(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    """Every record in the manifest's files as ``record_name, schema_md5, body``."""
+def archived_records_bodies(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Every record in ``files`` (a manifest or ``list_archive``) as ``record_name, schema_md5, body``."""
     from framevault.sources.archive_files import read_container_bodies
 
-    files = manifest.select("path", "record_name", "schema_md5")
-    records = read_container_bodies(spread(files.select("path")))
-    return records.join(files, "path").select("record_name", "schema_md5", "body")
+    return read_container_bodies(spread(files), keep=("record_name", "schema_md5"))
 
 
 def source_records_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,16 +322,20 @@ def source_records_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return render_json(valid, registry, ["record_name", "schema_md5"], sort_maps=True)
 
 
-def reconcile_source_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records missing from or extra in the archive, per destination."""
+def reconcile_archive(spark: SparkSession, messages: DataFrame, registry: DataFrame, base: str) -> DataFrame:
+    """Records that the files now under ``base`` lack or hold beyond the valid
+    ``messages``, so deleted and copied files show as well."""
     from framevault.operators.frames import valid_records
-    from framevault.sources.archive_files import destination_schemas
+    from framevault.sources.archive_files import destination_schemas, list_archive
+
+    source = valid_records(spread(messages), registry).select("record_name", "schema_md5", "body")
+    return reconcile_bodies(source, archived_records_bodies(spark, list_archive(spark, base)), destination_schemas(registry))
 
+
+def reconcile_source_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records missing from or extra in the archive, per destination."""
     archive = archive_of(spark, tables_dir)
-    registry = table(spark, tables_dir, "schema_versions")
-    source = valid_records(spread(table(spark, tables_dir, "messages")), registry).select("record_name", "schema_md5", "body")
-    archived = archived_records_bodies(spark, archive.manifest_df(spark))
-    return reconcile_bodies(source, archived, destination_schemas(registry))
+    return reconcile_archive(spark, table(spark, tables_dir, "messages"), table(spark, tables_dir, "schema_versions"), archive.base)
 
 
 def read_typed(spark: SparkSession, archive: Archive, registry: DataFrame, reader_schema: str) -> DataFrame:

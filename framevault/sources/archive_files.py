@@ -383,6 +383,9 @@ def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: s
     files per pane. With ``max_rows_per_task``, a file holding more rows is
     written as parts by several tasks and joined without decoding, so no
     task writes more than about that many rows of a hot destination window.
+    Parts are told apart by column ``spot``, a hash of the row's source
+    coordinates, or by a hash of the body if there is none, so a retried task
+    puts every row in the same part.
     """
     schemas = destination_schemas(registry)
     keyed = records.withColumn("path", archive_path(token, shards))
@@ -412,8 +415,8 @@ def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: s
     direct = marked.filter(F.col("_parts").isNull()).repartition(n, "path").sortWithinPartitions("path")
     written = direct.select(*columns).mapInArrow(
         _file_writer_task(base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
-    split = marked.filter(F.col("_parts").isNotNull()).withColumn(
-        "part", F.floor(F.rand(17) * F.col("_parts")).cast("int"))
+    spot = F.col("spot") if "spot" in records.columns else F.xxhash64("body")
+    split = marked.filter(F.col("_parts").isNotNull()).withColumn("part", F.pmod(F.xxhash64(spot), F.col("_parts")).cast("int"))
     part_rows = split.repartition(n, "path", "part").sortWithinPartitions("path", "part").select(*columns, "part").mapInArrow(
         _file_writer_task(base, staging, schemas, None, codec, parts=True), PART_SCHEMA)
     joined = part_rows.repartition(n, "path").sortWithinPartitions("path", "part").mapInArrow(
@@ -480,11 +483,25 @@ def read_record_counts(spark: SparkSession, base: str, day: str | None = None) -
     df = reader.load(f"{root}/*/dt={day}") if day else reader.option("recursiveFileLookup", "true").load(root)
     path = F.col("_metadata.file_path")
     return df.select(
+        *_destination(path), F.nullif(F.regexp_extract(path, r"/dt=([0-9-]+)/events-", 1), F.lit("")).alias("dt"),
+        relative_path(path).alias("relative_path"),
+    ).select("record_name", "dt", "schema_md5", "relative_path")
+
+
+def _destination(path: Column) -> list[Column]:
+    """Record name and fingerprint of an archive file, from its path."""
+    return [
         F.regexp_extract(path, r"/([^/]+)/(?:dt=[0-9-]+/)?events-[0-9a-f]{32}-[^/]*\.avro$", 1).alias("record_name"),
-        F.nullif(F.regexp_extract(path, r"/dt=([0-9-]+)/events-", 1), F.lit("")).alias("dt"),
         F.regexp_extract(path, r"events-([0-9a-f]{32})-", 1).alias("schema_md5"),
-        relative_path(path).alias("relative_path"),
-    )
+    ]
+
+
+def list_archive(spark: SparkSession, base: str) -> DataFrame:
+    """The archive files that are under ``base`` now, whatever a manifest says:
+    ``path, record_name, schema_md5``. Only the folders are listed; Spark packs
+    the files into partitions by size."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "events-*.avro")
+    return files.load(base).select("path", *_destination(F.col("path")))
 
 
 def relative_path(path) -> Column:
@@ -611,74 +628,61 @@ def iter_container(stream):
         yield schema, data, count
 
 
-def read_container_json(files: DataFrame, path_column: str = "path", sort_maps: bool = False) -> DataFrame:
-    """Every record of the listed container files as ``path, record_json``.
+def _read_container_records(files: DataFrame, keep: tuple[str, ...], column: str, kind: T.DataType, reader_of) -> DataFrame:
+    """Every record of the container files in column ``path``, with the
+    ``keep`` columns (strings) of its file.
+
+    Each task streams its files block by block. ``reader_of`` makes a function
+    for a file's embedded schema; given a block and a position, it returns the
+    record there and the position after it."""
+    from pyspark.sql.pandas.types import to_arrow_type
 
-    Each task streams its files block by block and renders records with the
-    schema embedded in each file (see ``avro_codec.compile_json_reader``);
-    nothing limits nesting depth.
-    """
     from framevault.functions import avro_codec
 
-    out_schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("record_json", T.StringType())])
+    arrow_kind = to_arrow_type(kind)
 
     def run(batches):
         avro_codec.allow_deep_nesting()
-        renderers: dict = {}
+        readers: dict = {}
         for batch in batches:
-            for uri in batch.column(path_column).to_pylist():
-                fs, path = _filesystem(uri)
-                paths, texts = [], []
+            for file in batch.to_pylist():
+                fs, path = _filesystem(file["path"])
                 with fs.open_input_stream(path) as stream:
                     for schema, data, count in iter_container(stream):
-                        if schema not in renderers:
-                            node = avro_codec.parse_schema(schema)
-                            renderers[schema] = avro_codec.compile_json_reader(node, sort_maps=sort_maps)
-                        render = renderers[schema]
-                        pos = 0
+                        if schema not in readers:
+                            readers[schema] = reader_of(avro_codec.parse_schema(schema))
+                        read, pos, records = readers[schema], 0, []
                         for _ in range(count):
-                            text, pos = render(data, pos)
-                            texts.append(text)
-                        paths.extend([uri] * count)
-                        if len(texts) >= 8192:
-                            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(texts, pa.string())], names=["path", "record_json"])
-                            paths, texts = [], []
-                if texts:
-                    yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(texts, pa.string())], names=["path", "record_json"])
-
-    return files.select(path_column).mapInArrow(run, out_schema)
-
-
-def read_container_bodies(files: DataFrame, path_column: str = "path") -> DataFrame:
-    """Every record of the listed container files as ``path, body`` (its
-    exact Avro binary bytes), found by walking each block with the file's
-    embedded schema."""
+                            record, pos = read(data, pos)
+                            records.append(record)
+                        named = [pa.array([file[k]] * count, pa.string()) for k in keep]
+                        yield pa.RecordBatch.from_arrays([*named, pa.array(records, arrow_kind)], [*keep, column])
+
+    out_schema = T.StructType([*(T.StructField(k, T.StringType()) for k in keep), T.StructField(column, kind)])
+    return files.select(*dict.fromkeys(("path", *keep))).mapInArrow(run, out_schema)
+
+
+def read_container_json(files: DataFrame, keep: tuple[str, ...] = ("path",), sort_maps: bool = False) -> DataFrame:
+    """Every record of the listed container files as ``record_json``, rendered
+    with the schema embedded in its file; nothing limits nesting depth."""
     from framevault.functions import avro_codec
 
-    out_schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("body", T.BinaryType())])
+    return _read_container_records(files, keep, "record_json", T.StringType(),
+                                   lambda schema: avro_codec.compile_json_reader(schema, sort_maps=sort_maps))
 
-    def run(batches):
-        avro_codec.allow_deep_nesting()
-        skippers: dict = {}
-        for batch in batches:
-            for uri in batch.column(path_column).to_pylist():
-                fs, path = _filesystem(uri)
-                paths, bodies = [], []
-                with fs.open_input_stream(path) as stream:
-                    for schema, data, count in iter_container(stream):
-                        if schema not in skippers:
-                            skippers[schema] = avro_codec.compile_fast_skipper(avro_codec.parse_schema(schema))
-                        skip = skippers[schema]
-                        pos = 0
-                        for _ in range(count):
-                            end = skip(data, pos)
-                            bodies.append(data[pos:end])
-                            pos = end
-                        paths.extend([uri] * count)
-                        if len(bodies) >= 8192:
-                            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(bodies, pa.binary())], names=["path", "body"])
-                            paths, bodies = [], []
-                if bodies:
-                    yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(bodies, pa.binary())], names=["path", "body"])
-
-    return files.select(path_column).mapInArrow(run, out_schema)
+
+def read_container_bodies(files: DataFrame, keep: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Every record of the listed container files as ``body`` (its exact Avro
+    binary bytes), found by walking each block with the file's embedded schema."""
+    from framevault.functions import avro_codec
+
+    def cutter(schema):
+        skip = avro_codec.compile_fast_skipper(schema)
+
+        def cut(data, pos):
+            end = skip(data, pos)
+            return data[pos:end], end
+
+        return cut
+
+    return _read_container_records(files, keep, "body", T.BinaryType(), cutter)

@@ -119,6 +119,32 @@ def test_reconcile_reports_deleted_and_copied_records(spark, odd):
     assert fast == slow and fast
 
 
+def test_reconcile_finds_deleted_and_copied_files(spark, odd):
+    import shutil
+
+    messages, registry = table(spark, odd, "messages"), table(spark, odd, "schema_versions")
+    archive = archiving.backfill(messages, registry, new_work_dir(spark, "t-reconcile"), minutes=1440, shards=1)
+    assert archiving.reconcile_archive(spark, messages, registry, archive.base).count() == 0
+    files = archive.manifest_df(spark).filter("record_name = 'PaymentMessage'").orderBy("path").collect()
+    deleted, copied = files[0], files[1]
+    os.remove(deleted["path"].removeprefix("file:"))
+    path = copied["path"].removeprefix("file:")
+    shutil.copyfile(path, path.replace("-00000-of-00001-", "-00000-of-00001-copy-"))
+    found = archiving.reconcile_archive(spark, messages, registry, archive.base).groupBy("side").agg(F.sum("copies")).collect()
+    assert dict(map(tuple, found)) == {"missing": deleted["rows"], "extra": copied["rows"]}
+
+
+def test_read_back_notices_changed_tables(spark, odd, tmp_path):
+    tables = str(tmp_path / "tables")
+    messages = table(spark, odd, "messages")
+    table(spark, odd, "schema_versions").write.parquet(os.path.join(tables, "schema_versions.parquet"))
+    counts = []
+    for part in (F.col("offset") % 2 == 0, F.col("offset") % 2 == 1):
+        messages.filter(part).write.mode("append").parquet(os.path.join(tables, "messages.parquet"))
+        counts.append(archiving.archive_of(spark, tables).manifest_df(spark).agg(F.sum("rows")).first()[0])
+    assert 0 < counts[0] < counts[1] == sum(_valid_per_destination(spark, odd).values())
+
+
 def test_reader_of_another_record_is_rejected(spark, odd):
     import json
 
