@@ -21,7 +21,7 @@ from framevault.sources.tables import table
 
 
 def _line_hashes(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    """Position and hash of each line whose normalised form is long enough."""
+    """Position and hash of each line whose normalised form is long enough, with its row's key and text hash."""
     for batch in slices(batches):
         of, at, hashes = [], [], []
         for row, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
@@ -31,8 +31,8 @@ def _line_hashes(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[
                     of.append(row)
                     at.append(i)
                     hashes.append(xxh3_64_intdigest(form))
-        columns = [batch.column(0).take(pa.array(of, pa.int32())), pa.array(at, pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64))]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "at", "line"])
+        columns = [*(batch.column(i).take(pa.array(of, pa.int32())) for i in (0, 2)), pa.array(at, pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "row", "at", "line"])
 
 
 def drop_shared_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", min_documents: int = 2, min_chars: int = 10, carry: list[str] | None = None) -> DataFrame:
@@ -45,28 +45,31 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
     Returns ``key``, ``text`` (the kept lines joined by ``\\n``), ``n_lines`` and
     ``n_dropped``, then the columns of ``docs`` named in ``carry``. Null or empty text is one empty line. ``key`` names a
     document: rows that repeat it count as one document when lines are counted,
-    and each gets a result. A null key is its own document, larger than all.
+    and each loses the lines of its own text. Without a key, each text is a
+    document of its own, larger than all that have one.
     """
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.struct(F.lit(0), *(carry or [])).alias("rest"))
+    full = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.col(key).alias("key"), full.alias("text"), F.xxhash64(full).alias("row"), F.struct(F.lit(0), *(carry or [])).alias("rest"))
     kind = rows.schema["key"].dataType.simpleString()
-    lines = rows.select("key", "text").mapInArrow(lambda batches: _line_hashes(batches, min_chars), f"key {kind}, at int, line long")
+    lines = rows.select("key", "text", "row").mapInArrow(lambda batches: _line_hashes(batches, min_chars), f"key {kind}, row long, at int, line long")
     shared = (
-        lines.groupBy("line", "key").agg(F.lit(1).alias("one"))
-        .groupBy("line").agg(F.count("*").alias("documents"), F.min("key").alias("keeper"))
+        lines.groupBy("line", "key", F.when(F.col("key").isNull(), F.col("row")).alias("unnamed")).agg(F.lit(1).alias("one"))
+        .groupBy("line").agg(F.count("*").alias("documents"), F.min("key").alias("keeper"), F.min("unnamed").alias("unnamed"))
         .where(F.col("documents") >= min_documents)
-        .select("line", "keeper")
+        .select("line", "keeper", "unnamed")
     )
+    unnamed = F.col("keeper").isNotNull() | (F.col("row") != F.col("unnamed"))
     dropped = (
         lines.join(shared, "line")
-        .where(~F.col("key").eqNullSafe(F.col("keeper")))
-        .groupBy("key").agg(F.collect_set("at").alias("dropped"))
-        .select(F.col("key").alias("of"), "dropped")
+        .where(F.when(F.col("key").isNull(), unnamed).otherwise(F.col("key") != F.col("keeper")))
+        .groupBy("key", "row").agg(F.collect_set("at").alias("dropped"))
+        .select(F.col("key").alias("of"), F.col("row").alias("of_row"), "dropped")
     )
     split = F.split("text", "\n")
-    gone = F.array_intersect(F.coalesce("dropped", F.array().cast("array<int>")), F.sequence(F.lit(0), F.size(split) - 1))
+    gone = F.coalesce("dropped", F.array().cast("array<int>"))
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"), lambda i: F.element_at("lines", i + 1))
     return (
-        rows.join(dropped, F.col("key").eqNullSafe(F.col("of")), "left")
+        rows.join(dropped, F.col("key").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row")), "left")
         .select("key", split.alias("lines"), gone.alias("gone"), "rest")
         .select(F.col("key").alias(key), F.array_join(kept, "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"), F.size("gone").cast("long").alias("n_dropped"), *(F.col("rest")[x].alias(x) for x in carry or []))
     )
