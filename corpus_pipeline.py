@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framevault.llm.common import written
+from framevault.llm.common import document_name, written
 from framevault.llm.jaccard_join import near_duplicate_groups
 from framevault.llm.line_dedup import drop_shared_lines
 from framevault.llm.phrase_index import find_leaks
@@ -33,15 +33,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each near-duplicate group, in one row."""
-    first = near_duplicate_groups(docs).where("component_id <=> doc_id").select(F.col("doc_id").alias("first"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest doc_id of each near-duplicate group, in one row."""
+    named = docs.withColumn("name", document_name())
+    first = near_duplicate_groups(named, key="name").where("component_id = name").select(F.col("name").alias("first"))
+    return named.join(first, F.col("name") == F.col("first"), "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaking = find_leaks(docs, table(spark, sf_dir, "benchmark")).where("n_hit > 0").select(F.col("doc_id").alias("leaking"))
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+    named = docs.withColumn("name", document_name())
+    leaking = find_leaks(named, table(spark, sf_dir, "benchmark"), key="name").where("n_hit > 0").select(F.col("name").alias("leaking"))
+    return named.join(leaking, F.col("name") == F.col("leaking"), "left_anti").select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,14 @@ def fold(key: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds, F.lit(0))
 
 
+def document_name(key: str = "doc_id", text: str = "text") -> Column:
+    """Name of a document that is never null: its key and a hash of its text.
+
+    Documents without a key, or with one key and different texts, stay apart.
+    Names sort by key, those without one last."""
+    return F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
