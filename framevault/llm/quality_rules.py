@@ -15,11 +15,16 @@ from framevault.llm.common import SPACES
 from framevault.sources.tables import table
 
 SYMBOLS = "#*$%&|<>"
-#: Phrases of page furniture; a line that holds one is no prose.
+#: Phrases of page furniture. A line that holds one is no prose if it is short
+#: or if the phrases make up a large part of it.
 BOILERPLATE = (
     "accept all cookies", "add to cart", "all rights reserved", "click here", "cookie policy", "enable javascript",
     "lorem ipsum", "privacy policy", "read more", "share this", "sign in", "sign up", "skip to content", "terms of use",
 )
+#: The phrases as whole words.
+FURNITURE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
+#: Characters of a short line, and the percentage that is a large part of a longer one.
+SHORT_LINE, LARGE_PART = 60, 25
 #: Words of a repeated passage.
 WINDOW = 8
 
@@ -31,7 +36,10 @@ def good_line(line: Column) -> Column:
     navigation = line.rlike(r"(\|.*\|.*\|)|(\S+ [>»›] \S+ [>»›] )")
     shouting = line.rlike(r"\p{Lu}[^\p{Ll}]{12,}") & ~line.rlike(r"\p{Ll}")
     runs_on = (size > 200) & ~line.rlike(r"[.!?:;,。！？]")
-    return ~(navigation | (noise * 20 > size) | shouting | runs_on | F.lower(line).rlike("|".join(BOILERPLATE)))
+    lower = F.lower(line)
+    phrases = F.length(lower) - F.length(F.regexp_replace(lower, FURNITURE, ""))
+    furniture = lower.rlike("|".join(BOILERPLATE)) & (phrases > 0) & ((size <= SHORT_LINE) | (phrases * 100 >= size * LARGE_PART))
+    return ~(navigation | (noise * 20 > size) | shouting | runs_on | furniture)
 
 
 def apply_quality_rules(docs: DataFrame, text: str = "text", key: str = "doc_id", min_words: int = 20, max_repeated: int = 30, max_lost: int = 50) -> DataFrame:
