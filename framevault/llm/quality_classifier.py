@@ -103,17 +103,24 @@ def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, cos
     return weights * scale, bias
 
 
+def draw_rows(rows: DataFrame, wanted: int, total: float) -> DataFrame:
+    """About ``wanted`` of ``total`` rows, in the order of their hashes in ``draw``."""
+    highest = min(int(wanted / total * 2**64) - 2**63, 2**63 - 1)
+    return rows.where(F.col("draw") <= highest).orderBy("draw").limit(2 * wanted)
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality", sample_rows: int = 6_000, cost: float = 1.0) -> QualityModel:
     """Learn from documents with a 0 or 1 in ``labels``.
 
     The n-gram counts cover every labelled document; the linear model is fitted
-    on the driver to about ``sample_rows`` of them, and the curve that turns
-    margins into scores to every fourth of those, held out first. Without both
+    on the driver to about ``sample_rows`` of them, chosen by a hash of key and
+    text so that each has the same chance, and the curve that turns margins
+    into scores to every fourth of those, held out first. Without both
     labels, every score is the share of good documents (0.5 if none).
     """
     marks = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("key")).agg(F.min(label).cast("int").alias("label"))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(marks, "key").select("label", "text")
-    counted = rows.mapInArrow(_count, "slot long, bad long, good long").groupBy("slot").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(marks, "key").select("label", "text", F.xxhash64("key", "text").alias("draw"))
+    counted = rows.select("label", "text").mapInArrow(_count, "slot long, bad long, good long").groupBy("slot").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
     counts, total = np.zeros((2, SLOTS)), np.zeros(2)
     for i, side in enumerate(("bad", "good")):
         total[i] = counted[side][counted.slot == -1].sum()
@@ -124,8 +131,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
         return QualityModel(np.zeros(SLOTS), 0.0, 1.0, float(np.log(chance / (1 - chance))))
     ratios = np.log((counts[1] + 1) / (total[1] + 2)) - np.log((counts[0] + 1) / (total[0] + 2))
 
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * min(1.0, sample_rows / total.sum()))
-    sample = rows.where(chosen | F.col("text").isNull()).limit(2 * sample_rows).mapInArrow(_features, "label int, slots binary").toPandas()
+    sample = draw_rows(rows, sample_rows, total.sum()).select("label", "text").mapInArrow(_features, "label int, slots binary").toPandas()
     slots = [np.frombuffer(x, np.int32) for x in sample.slots]
     signs = 2 * sample.label.to_numpy() - 1
     if len(set(signs)) < 2:
