@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from framevault.llm.common import fold, slices
 from framevault.sources.tables import table
@@ -22,6 +23,8 @@ from framevault.sources.tables import table
 ALPHABET, OTHER, BREAK = 64, 62, 63
 #: Characters that are parsed in one go; a phrase also ends where a piece ends.
 PIECE = 1024
+#: Tasks that merge the samples of all others before the driver does.
+MERGED_BY = 16
 
 
 @dataclass
@@ -67,21 +70,63 @@ def suffix_automaton(codes: list[int]) -> np.ndarray:
     return np.where(states < 0, ~restart, states)
 
 
-def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample_chars: int = 20_000, document_chars: int = 2_000) -> LanguageModel:
+class Sample:
+    """The distinct pieces of text with the smallest hashes, about ``size`` characters of them.
+
+    Every distinct piece has the same chance, however often it occurs, and the
+    samples of parts of a corpus hold the sample of the whole."""
+
+    def __init__(self, size: int):
+        self.size, self.chars, self.bound = size, 0, 1 << 64
+        self.held: dict[int, str] = {}
+
+    def add(self, piece: str) -> None:
+        place = xxh3_64_intdigest(piece.encode("utf-8", "replace"))
+        if place < self.bound and place not in self.held:
+            self.held[place] = piece
+            self.chars += len(piece)
+            if self.chars > 2 * self.size + PIECE:
+                self.pieces()
+
+    def pieces(self) -> list[str]:
+        """The sample in hash order; what is beyond its size is let go."""
+        held, self.held, self.chars = self.held, {}, 0
+        for place in sorted(held):
+            if self.chars >= self.size:
+                self.bound = place
+                break
+            self.held[place] = held[place]
+            self.chars += len(held[place])
+        return list(self.held.values())
+
+
+def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sample_chars: int = 20_000, piece_chars: int = 500) -> LanguageModel:
     """Learn one automaton per value of ``lang``.
 
-    Each holds about ``sample_chars`` characters, from at most
-    ``document_chars`` of each sampled document, so the sample that reaches the
-    driver depends on the number of languages only. Rows without text or
-    language are left out; a language with less text gives all it has.
+    Each holds about ``sample_chars`` characters in pieces of ``piece_chars``,
+    drawn by their hashes from all places of all texts, so the sample that
+    reaches the driver depends on the number of languages only. Rows without
+    text or language are left out; a language with less text gives all it has.
     """
-    known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), F.col(key).alias("key"), F.substring(text, 1, document_chars).alias("part"))
-    sizes = known.groupBy("lang").agg(F.sum(F.length("part")).alias("total"))
-    drawn = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("key", "part"), F.lit(1_000_000)) < 4e6 * sample_chars / F.col("total"))
-    texts: dict[str, str] = {}
-    for row in sorted(drawn.select("lang", "part").toLocalIterator(), key=lambda r: (r.lang, r.part)):
-        if len(texts.get(row.lang, "")) < sample_chars:
-            texts[row.lang] = texts.get(row.lang, "") + row.part.lower() + "\0"
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        samples: dict[str, Sample] = {}
+        for batch in slices(batches):
+            for name, x in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                sample = samples.setdefault(name, Sample(sample_chars))
+                x = x.lower()
+                for at in range(0, len(x), piece_chars):
+                    sample.add(x[at : at + piece_chars])
+        for name, sample in samples.items():
+            pieces = sample.pieces()
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(pieces), pa.string()), pa.array(pieces, pa.string())], ["lang", "text"])
+
+    known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
+    drawn = known.mapInArrow(draw, "lang string, text string").repartition(MERGED_BY, F.xxhash64("text")).mapInArrow(draw, "lang string, text string")
+    samples: dict[str, Sample] = {}
+    for row in drawn.collect():
+        samples.setdefault(row.lang, Sample(sample_chars)).add(row.text)
+    texts = {name: "".join(x + "\0" for x in samples[name].pieces()) for name in sorted(samples)}
     every = np.frombuffer("".join(texts.values()).encode("utf-32-le", "replace"), np.uint32)
     chars, counts = np.unique(every[every > 0], return_counts=True)
     symbols = np.full(0x110000, OTHER, np.uint8)
