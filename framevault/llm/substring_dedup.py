@@ -9,7 +9,9 @@ truncated suffixes by deep-shallow sorting: by their first bytes as wide keys,
 then, where these are equal, by blind tries that branch at the next difference.
 
 Documents travel in packed blocks, and a block sends equal snippets once. So a
-passage in a third of all documents is one snippet per block.
+passage in a third of all documents is one snippet per block. A short phrase
+between ever different neighbours gives many snippets with one anchor; those are
+sent string by string, each to the task that owns the string.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ SPAN = LENGTH - ANCHOR + 1
 PLACE = np.uint64((1 << 28) - 1)
 #: Bytes that are compared as wide keys before blind tries take over.
 SHALLOW = 16
-#: Snippets whose strings are sorted together, besides those of one anchor.
+#: Snippets whose strings are sorted together; an anchor with more is divided by whole strings.
 SORTED_AT_ONCE = 20_000
 
 
@@ -71,6 +73,17 @@ def find_runs(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, stops[np.searchsorted(stops, starts, "right")] - starts, hashes[anchors[starts]]
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of the string of LENGTH bytes at each of ``starts``."""
+    words = _words(data)
+    hashes = np.zeros(len(starts), np.uint64)
+    for at in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        hashes = (hashes ^ words[starts + at]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ hashes >> np.uint64(32)
+
+
 def deep_shallow_groups(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Rank of each string of LENGTH bytes at ``starts`` among the distinct ones, in byte order."""
     words = _words(data, ">")
@@ -117,21 +130,27 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 class Block:
-    """An unpacked block with its runs, and each run's anchor as bucket and 32-bit key."""
+    """An unpacked block with its runs, and each run's anchor as one name of bucket and 32-bit key."""
 
     def __init__(self, row: dict, buckets: int):
+        self.buckets = buckets
         self.sizes = np.array(row["sizes"], np.int64)
         self.data = np.frombuffer(pa.decompress(row["data"], int(self.sizes.sum()), "zstd", asbytes=True) if self.sizes.sum() else b"", np.uint8)
         self.starts, self.counts, hashes = find_runs(self.data, self.sizes)
-        self.bucket, self.key = (hashes % np.uint64(buckets)).astype(np.int64), (hashes >> np.uint64(32)).astype(np.uint32)
-        self.name = self.bucket << 32 | self.key
+        self.name = self.names(hashes)
         keys = np.array([np.iinfo(np.int64).max if x is None else x for x in row["keys"]], np.int64)
         self.doc = keys[np.searchsorted(np.cumsum(self.sizes), self.starts, "right")]
 
-    def snippets(self, shared: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def names(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes % np.uint64(self.buckets)).astype(np.int64) << 32 | (hashes >> np.uint64(32)).astype(np.int64)
+
+    def snippets(self, shared: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Runs whose anchor is shared; for each the first equal one in the
-        smallest document; and the distinct ones, by bucket and key."""
-        known = np.sort(np.concatenate([np.int64(x["bucket"]) << 32 | np.frombuffer(x["names"], np.uint32) for x in shared] or [np.empty(0, np.int64)]))
+        smallest document; and the distinct ones, those of frequent anchors apart."""
+        known = np.concatenate([np.int64(x["bucket"]) << 32 | np.frombuffer(x["names"], np.uint32) for x in shared] or [np.empty(0, np.int64)])
+        frequent = np.concatenate([np.frombuffer(x["frequent"], bool) for x in shared] or [np.empty(0, bool)])
+        order = np.argsort(known)
+        known, frequent = known[order], frequent[order]
         at = np.minimum(np.searchsorted(known, self.name), max(len(known) - 1, 0))
         runs = np.flatnonzero(known[at] == self.name) if len(known) else np.empty(0, np.int64)
         raw = self.data.tobytes()
@@ -141,7 +160,44 @@ class Block:
             least.setdefault(texts[i], i)
         first = np.fromiter((least[x] for x in texts), np.int64, len(texts))
         distinct = np.unique(first)
-        return runs, first, distinct[np.argsort(self.name[runs[distinct]], kind="stable")]
+        divided = frequent[at[runs[distinct]]] if len(distinct) else np.empty(0, bool)
+        return runs, first, distinct[~divided], distinct[divided]
+
+
+class Parcels:
+    """What a block sends to be judged, by bucket and key: whole snippets, and
+    the distinct strings of those that have a frequent anchor."""
+
+    def __init__(self, block: Block, shared: list[dict]):
+        self.block = block
+        self.runs, self.first, self.whole, divided = block.snippets(shared)
+        counts = block.counts[self.runs[divided]]
+        self.owner = np.repeat(divided, counts)
+        self.nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        starts, self.docs = block.starts[self.runs[self.owner]] + self.nth, block.doc[self.runs[self.owner]]
+        self.ranks = deep_shallow_groups(block.data, starts) if len(starts) else np.empty(0, np.int64)
+        by = np.lexsort((self.docs, self.ranks))
+        self.least = by[np.diff(self.ranks[by], prepend=-1) != 0]
+        own, single = self.runs[self.whole], starts[self.least]
+        names = np.concatenate([block.name[own], block.names(string_hashes(block.data, single)) if len(single) else np.empty(0, np.int64)])
+        self.order = np.argsort(names, kind="stable")
+        self.name = names[self.order]
+        self.starts = np.concatenate([block.starts[own], single])[self.order]
+        self.counts = np.concatenate([block.counts[own], np.ones(len(single), np.int64)])[self.order]
+        self.doc = np.concatenate([block.doc[own], self.docs[self.least]])[self.order]
+
+    def verdicts(self, judged: np.ndarray) -> np.ndarray:
+        """For each run, a bit for each of its strings that an earlier document holds."""
+        if not len(self.runs):
+            return np.empty(0, np.uint64)
+        answers = np.empty(len(self.order), np.uint64)
+        answers[self.order] = judged
+        out = np.zeros(len(self.runs), np.uint64)
+        out[self.whole] = answers[: len(self.whole)]
+        gone = (answers[len(self.whole) :][self.ranks] > 0) | (self.docs > self.docs[self.least][self.ranks])
+        np.bitwise_or.at(out, self.owner, gone.astype(np.uint64) << self.nth.astype(np.uint64))
+        doc = self.block.doc[self.runs]
+        return np.where(doc > doc[self.first], ~np.uint64(0), out[self.first])
 
 
 def _packed(texts: list[bytes]) -> bytes:
@@ -159,14 +215,15 @@ def _table(rows: list[dict], **types: pa.DataType) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema({"block": pa.int64(), "bucket": pa.int32(), **types}))
 
 
-def drop_repeated_substrings(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def drop_repeated_substrings(docs: DataFrame, text: str = "text", key: str = "doc_id", divide_from: int = SORTED_AT_ONCE) -> DataFrame:
     """Remove each byte covered by a 50-byte string that also starts in a
     document with a smaller ``key``, an integer.
 
     Strings are judged on the texts as given, and overlaps count. Returns
     ``key``, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and
     ``n_spans``. Null text is empty. Rows with equal keys don't take from each
-    other; a null key comes after all others.
+    other; a null key comes after all others. Anchors with more than
+    ``divide_from`` snippets are shared out among tasks; results don't depend on it.
     """
     blocks = _blocks(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")))
     buckets = max(16, blocks.count() // 4)
@@ -181,8 +238,8 @@ def drop_repeated_substrings(docs: DataFrame, text: str = "text", key: str = "do
                 heads = np.flatnonzero(new)
                 if len(heads):
                     several = np.maximum.reduceat(docs_, heads) != docs_[heads]
-                    names = names[heads]
-                    yield from _table(list(_by_bucket(row["block"], names >> 32, {"names": names.astype(np.uint32), "several": several})), names=pa.binary(), several=pa.binary()).to_batches()
+                    columns = {"names": names[heads].astype(np.uint32), "several": several, "runs": np.diff(heads, append=len(names)).astype(np.uint32)}
+                    yield from _table(list(_by_bucket(row["block"], names[heads] >> 32, columns)), names=pa.binary(), several=pa.binary(), runs=pa.binary()).to_batches()
 
     def repeated(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
@@ -190,17 +247,21 @@ def drop_repeated_substrings(docs: DataFrame, text: str = "text", key: str = "do
         every = np.sort(np.concatenate([*parts, *(p[np.frombuffer(x["several"], bool)] for p, x in zip(parts, rows, strict=True))]))
         shared = every[1:][every[1:] == every[:-1]]
         found = [p[np.isin(p, shared)] for p in parts]
-        return _table([{"block": x["block"], "bucket": x["bucket"], "names": p.tobytes()} for x, p in zip(rows, found, strict=True) if len(p)], names=pa.binary())
+        distinct, of = np.unique(np.concatenate(parts), return_inverse=True)
+        frequent = distinct[np.bincount(of, np.concatenate([np.frombuffer(x["runs"], np.uint32) for x in rows])) > divide_from]
+        return _table(
+            [{"block": x["block"], "bucket": x["bucket"], "names": p.tobytes(), "frequent": np.isin(p, frequent).tobytes()} for x, p in zip(rows, found, strict=True) if len(p)],
+            names=pa.binary(), frequent=pa.binary(),
+        )
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row, buckets)
-                runs, _, distinct = block.snippets(row["shared"] or [])
-                own = runs[distinct]
+                sent = Parcels(block, row["shared"] or [])
                 raw = block.data.tobytes()
-                texts = [raw[a : a + n + LENGTH - 1] for a, n in zip(block.starts[own].tolist(), block.counts[own].tolist(), strict=True)]
-                rows = list(_by_bucket(row["block"], block.bucket[own], {"names": block.key[own], "docs": block.doc[own], "counts": block.counts[own].astype(np.uint8), "texts": texts}))
+                texts = [raw[a : a + n + LENGTH - 1] for a, n in zip(sent.starts.tolist(), sent.counts.tolist(), strict=True)]
+                rows = list(_by_bucket(row["block"], sent.name >> 32, {"names": sent.name.astype(np.uint32), "docs": sent.doc, "counts": sent.counts.astype(np.uint8), "texts": texts}))
                 yield from _table(rows, names=pa.binary(), docs=pa.binary(), counts=pa.binary(), texts=pa.binary()).to_batches()
 
     def judge(group: pa.Table) -> pa.Table:
@@ -235,10 +296,9 @@ def drop_repeated_substrings(docs: DataFrame, text: str = "text", key: str = "do
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row, buckets)
-                runs, first, distinct = block.snippets(row["shared"] or [])
-                verdicts = np.zeros(len(runs), np.uint64)
-                verdicts[distinct] = np.concatenate([np.frombuffer(x["verdicts"], np.uint64) for x in sorted(row["judged"] or [], key=lambda x: x["bucket"])] or [np.empty(0, np.uint64)])
-                verdicts = np.where(block.doc[runs] > block.doc[runs[first]], ~np.uint64(0), verdicts[first]) if len(runs) else verdicts
+                sent = Parcels(block, row["shared"] or [])
+                runs = sent.runs
+                verdicts = sent.verdicts(np.concatenate([np.frombuffer(x["verdicts"], np.uint64) for x in sorted(row["judged"] or [], key=lambda x: x["bucket"])] or [np.empty(0, np.uint64)]))
                 counts = block.counts[runs]
                 of = np.repeat(np.arange(len(runs)), counts)
                 nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -259,9 +319,9 @@ def drop_repeated_substrings(docs: DataFrame, text: str = "text", key: str = "do
                     ["key", "kept", "n_bytes", "n_removed", "n_spans"],
                 )
 
-    seen = blocks.mapInArrow(anchors, "block long, bucket int, names binary, several binary")
-    shared = seen.groupBy("bucket").applyInArrow(repeated, "block long, bucket int, names binary")
-    by_block = written(shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "names")).alias("shared")), "shared-anchors")
+    seen = blocks.mapInArrow(anchors, "block long, bucket int, names binary, several binary, runs binary")
+    shared = seen.groupBy("bucket").applyInArrow(repeated, "block long, bucket int, names binary, frequent binary")
+    by_block = written(shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "names", "frequent")).alias("shared")), "shared-anchors")
     marked = blocks.join(by_block, "block", "left")
     sent = marked.mapInArrow(send, "block long, bucket int, names binary, docs binary, counts binary, texts binary")
     judged = sent.groupBy("bucket").applyInArrow(judge, "block long, bucket int, verdicts binary")
