@@ -33,7 +33,10 @@ SITE_RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
-#: Sites known for spam, gambling, advertising or adult pages, under each top-level domain they use.
+#: Setting that names the block list: text files with one ``host`` or ``host/path-prefix`` a line.
+BLOCK_LIST = "spark.framevault.blockList"
+#: Example of a block list, used if the setting is missing: made-up sites for
+#: spam, gambling, advertising or adult pages, under three top-level domains.
 BLOCKED_SITES = [
     f"{site}.example.{top}/"
     for site in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
@@ -132,6 +135,19 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked: Iterable[str],
     return judged.withColumnRenamed("key", key)
 
 
+def blocked_sites(spark: SparkSession) -> Iterable[str]:
+    """Entries of the block list that ``BLOCK_LIST`` names, or the example.
+
+    Blank lines and those that start with ``#`` are left out."""
+    path = spark.conf.get(BLOCK_LIST, None)
+    if not path:
+        return BLOCKED_SITES
+    lines = spark.read.text(path).select(F.trim("value").alias("value")).where("value != '' and not startswith(value, '#')")
+    host = lower_ascii(F.substring_index("value", "/", 1))
+    rest = F.expr("substring(value, length(substring_index(value, '/', 1)) + 1)")
+    return (x[0] for x in lines.select(F.concat(host, F.when(rest == "", "/").otherwise(rest))).toLocalIterator())
+
+
 def filter_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of the site rules and the block list on every crawled page."""
-    return filter_urls(table(spark, tables_dir, "pages"), SITE_RULES, BLOCKED_SITES)
+    return filter_urls(table(spark, tables_dir, "pages"), SITE_RULES, blocked_sites(spark))
