@@ -20,7 +20,6 @@ instead of adding a copy. Reading uses Spark's own Avro file reader.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 import pyarrow as pa
@@ -32,6 +31,7 @@ from pyspark.sql import types as T
 from framevault.functions.avro_codec import write_long
 from framevault.operators.windows import MICROS_PER_DAY
 from framevault.session import AVRO
+from framevault.sources.files import Storage
 from framevault.sources.registry import compact_schema_text
 
 MANIFEST_SCHEMA = T.StructType([
@@ -206,13 +206,8 @@ class _FileWriter:
         self.fs.move(self.temp, self.final)
 
 
-def _filesystem(uri: str):
-    fs, path = pafs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else os.path.abspath(uri))
-    return fs, path.rstrip("/")
-
-
-def _file_writer_task(base: str, staging: str, schemas: dict[str, str], interrupt_after_files: int | None = None,
-                      codec: str = "null", parts: bool = False):
+def _file_writer_task(storage: Storage, base: str, staging: str, schemas: dict[str, str],
+                      interrupt_after_files: int | None = None, codec: str = "null", parts: bool = False):
     """mapInArrow function: stream sorted rows into one file per path.
 
     ``interrupt_after_files`` simulates a crash for tests: the task fails
@@ -220,8 +215,8 @@ def _file_writer_task(base: str, staging: str, schemas: dict[str, str], interrup
     """
 
     def write(batches):
-        fs, base_path = _filesystem(base)
-        _, staging_path = _filesystem(staging)
+        fs, base_path = storage.open(base)
+        _, staging_path = storage.open(staging)
         fs.create_dir(staging_path, recursive=True)
         made_dirs: set = set()
         current = None
@@ -283,13 +278,13 @@ def _part_path(staging_path: str, path: str, part: int) -> str:
     return f"{staging_path}/parts/{hashlib.md5(path.encode('utf-8')).hexdigest()}/{part:05d}.blocks"
 
 
-def _join_parts_task(base: str, staging: str, schemas: dict[str, str], codec: str):
+def _join_parts_task(storage: Storage, base: str, staging: str, schemas: dict[str, str], codec: str):
     """mapInArrow function over part rows sorted by (path, part): write each
     file's header, then copy its parts' blocks in order, and publish it."""
 
     def join(batches):
-        fs, base_path = _filesystem(base)
-        _, staging_path = _filesystem(staging)
+        fs, base_path = storage.open(base)
+        _, staging_path = storage.open(staging)
         made_dirs: set = set()
         groups: dict = {}
         order: list = []
@@ -388,13 +383,14 @@ def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: s
     puts every row in the same part.
     """
     schemas = destination_schemas(registry)
+    storage = Storage.of(records.sparkSession)
     keyed = records.withColumn("path", archive_path(token, shards))
     n = int(partitions or records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = ["path", "record_name", "schema_md5", "dt", "window_start", "window_end", "pane_index", "is_final", "shard", "body"]
     if max_rows_per_task is None:
         shuffled = keyed.repartition(n, "path").sortWithinPartitions("path")
         return shuffled.select(*columns).mapInArrow(
-            _file_writer_task(base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
+            _file_writer_task(storage, base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
     # Files with more rows than one task should write are split into parts
     # written by several tasks, then joined byte-wise (headers and blocks only).
     # Rows per file, counted on the file key; the path is formatted only for
@@ -409,18 +405,18 @@ def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: s
     if not hot_rows:
         shuffled = keyed.repartition(n, "path").sortWithinPartitions("path")
         return shuffled.select(*columns).mapInArrow(
-            _file_writer_task(base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
+            _file_writer_task(storage, base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
     hot = records.sparkSession.createDataFrame(hot_rows, "path string, _parts int")
     marked = keyed.join(F.broadcast(hot), "path", "left")
     direct = marked.filter(F.col("_parts").isNull()).repartition(n, "path").sortWithinPartitions("path")
     written = direct.select(*columns).mapInArrow(
-        _file_writer_task(base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
+        _file_writer_task(storage, base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
     spot = F.col("spot") if "spot" in records.columns else F.xxhash64("body")
     split = marked.filter(F.col("_parts").isNotNull()).withColumn("part", F.pmod(F.xxhash64(spot), F.col("_parts")).cast("int"))
     part_rows = split.repartition(n, "path", "part").sortWithinPartitions("path", "part").select(*columns, "part").mapInArrow(
-        _file_writer_task(base, staging, schemas, None, codec, parts=True), PART_SCHEMA)
+        _file_writer_task(storage, base, staging, schemas, None, codec, parts=True), PART_SCHEMA)
     joined = part_rows.repartition(n, "path").sortWithinPartitions("path", "part").mapInArrow(
-        _join_parts_task(base, staging, schemas, codec), MANIFEST_SCHEMA)
+        _join_parts_task(storage, base, staging, schemas, codec), MANIFEST_SCHEMA)
     return written.unionByName(joined)
 
 
@@ -439,7 +435,7 @@ def run_archive_write(records: DataFrame, registry: DataFrame, base: str, manife
     manifest = write_archive(records, registry, base, staging, token, shards, codec=codec,
                              max_rows_per_task=max_rows_per_task)
     manifest.write.mode("append").parquet(manifest_path)
-    fs, staging_path = _filesystem(staging)
+    fs, staging_path = Storage.of(spark).open(staging)
     info = fs.get_file_info(staging_path)
     if info.type == pafs.FileType.Directory:
         fs.delete_dir(staging_path)
@@ -640,13 +636,14 @@ def _read_container_records(files: DataFrame, keep: tuple[str, ...], column: str
     from framevault.functions import avro_codec
 
     arrow_kind = to_arrow_type(kind)
+    storage = Storage.of(files.sparkSession)
 
     def run(batches):
         avro_codec.allow_deep_nesting()
         readers: dict = {}
         for batch in batches:
             for file in batch.to_pylist():
-                fs, path = _filesystem(file["path"])
+                fs, path = storage.open(file["path"])
                 with fs.open_input_stream(path) as stream:
                     for schema, data, count in iter_container(stream):
                         if schema not in readers:
