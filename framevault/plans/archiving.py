@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from framevault.operators.frames import classify_frames
 from framevault.operators.windows import with_windows
 from framevault.session import new_work_dir
-from framevault.sources.archive_files import read_record_counts, read_version, run_archive_write, shard_of
+from framevault.sources.archive_files import MAX_ROWS_PER_TASK, read_record_counts, read_version, run_archive_write, shard_of
 from framevault.sources.tables import spread, table
 
 COORDINATES = ["topic", "partition", "offset"]
@@ -67,11 +67,6 @@ def archive_records(classified: DataFrame, minutes: int | None, shards: int, pan
     )
 
 
-# Rows of one archive file a single task writes before the file is split
-# into parts written by several tasks.
-MAX_ROWS_PER_TASK = 2_000_000
-
-
 def backfill(messages: DataFrame, registry: DataFrame, work_dir: str, minutes: int | None = 60, shards: int = 3,
              token: str | None = None, codec: str = "null", max_rows_per_task: int | None = MAX_ROWS_PER_TASK) -> Archive:
     """Archive a bounded message log once.
