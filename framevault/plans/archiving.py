@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from framevault.operators.frames import classify_frames
 from framevault.operators.windows import with_windows
 from framevault.session import new_work_dir
-from framevault.sources.archive_files import MAX_ROWS_PER_TASK, read_record_counts, read_version, run_archive_write, shard_of
+from framevault.sources.archive_files import MAX_ROWS_PER_TASK, read_record_counts, read_version, relative_path, run_archive_write, shard_of
+from framevault.sources.changes import current_files, shown_changes
+from framevault.sources.folders import exists
 from framevault.sources.tables import spread, table
 
 COORDINATES = ["topic", "partition", "offset"]
@@ -35,12 +37,31 @@ class Archive:
     rejects: str
     token: str
 
+    @property
+    def changes(self) -> str:
+        return f"{self.manifest}-changes"
+
     def manifest_df(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.manifest)
+        """One row per file that is in the archive now."""
+        return current_files(spark, spark.read.parquet(self.manifest), self.changes)
+
+    def ledger(self, number: int) -> str:
+        """Folder of the quarantined messages that change ``number`` checked again."""
+        return f"{self.rejects}-replayed/change={number}"
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        """Undecodable messages with their class (tombstones excluded)."""
-        return spark.read.parquet(self.rejects).filter(F.col("error_class") != "tombstone")
+        """Undecodable messages with their class (tombstones excluded).
+
+        Replays take recovered messages out and give the others their new class."""
+        waiting = spark.read.parquet(self.rejects).filter(F.col("error_class") != "tombstone")
+        for number in shown_changes(spark, self.changes):
+            if exists(spark, self.ledger(number)):
+                # Copies of a message share its position and its class.
+                checked = spark.read.parquet(self.ledger(number)).select(*COORDINATES, "new_class").distinct()
+                waiting = waiting.join(checked.withColumn("_seen", F.lit(True)), COORDINATES, "left").withColumn(
+                    "error_class", F.when(F.col("_seen"), F.col("new_class")).otherwise(F.col("error_class"))).filter(
+                    "error_class is not null").drop("_seen", "new_class")
+        return waiting
 
     def tombstones(self, spark: SparkSession) -> DataFrame:
         """Skipped tombstones counted per topic."""
@@ -125,6 +146,18 @@ def files_per_window(manifest: DataFrame) -> DataFrame:
     )
 
 
+def counts_by_window(spark: SparkSession, base: str, manifest: DataFrame) -> DataFrame:
+    """Records found in the files under ``base`` per destination and window.
+
+    Records are counted per file first, then matched to the manifest's
+    window by relative path (one row per file on both sides).
+    """
+    per_file = read_record_counts(spark, base).groupBy("relative_path").agg(F.count(F.lit(1)).alias("rows"))
+    files = manifest.select(relative_path(F.col("path")).alias("relative_path"), "record_name", "schema_md5", "window_start")
+    return per_file.join(files, "relative_path", "left").groupBy("record_name", "schema_md5", "window_start").agg(
+        F.sum("rows").alias("rows"))
+
+
 # --------------------------------------------------------------------------
 # Jobs
 # --------------------------------------------------------------------------
@@ -404,8 +437,6 @@ def check_consistency(spark: SparkSession, base: str, manifest: DataFrame) -> Da
     names (left by an interrupted run, or copied in). Records are counted
     with an empty reader schema, so nothing is decoded.
     """
-    from framevault.sources.archive_files import read_record_counts, relative_path
-
     found = read_record_counts(spark, base).groupBy("relative_path", "record_name").agg(F.count(F.lit(1)).alias("found_rows"))
     listed = manifest.select(relative_path(F.col("path")).alias("relative_path"),
                              F.col("record_name").alias("_listed_name"), F.col("rows").alias("listed_rows"))

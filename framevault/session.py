@@ -53,9 +53,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+_MADE: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
-    return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    _MADE.add(path)
+    return path
+
+
+def made_by_this_process() -> list[str]:
+    """The work folders this process named, the only places where it deletes archive files."""
+    return sorted(_MADE)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -189,16 +189,23 @@ class _FileWriter:
     def _flush(self) -> None:
         if not self.block_count:
             return
-        data = _compress(self.codec, bytes(self.block))
+        self._write(_compress(self.codec, bytes(self.block)), self.block_count)
+        self.block = bytearray()
+        self.block_count = 0
+
+    def add_block(self, data: bytes, count: int) -> None:
+        """Append a block that is already compressed."""
+        self.rows += count
+        self._write(data, count)
+
+    def _write(self, data: bytes, count: int) -> None:
         head = bytearray()
-        write_long(head, self.block_count)
+        write_long(head, count)
         write_long(head, len(data))
         self.stream.write(bytes(head))
         self.stream.write(data)
         self.stream.write(self.sync)
         self.bytes += len(head) + len(data) + len(self.sync)
-        self.block = bytearray()
-        self.block_count = 0
 
     def close(self) -> None:
         self._flush()
@@ -599,8 +606,8 @@ def _decompress(codec: str, data: bytes) -> bytes:
     raise ValueError(f"unsupported codec {codec}")
 
 
-def iter_container(stream):
-    """Yield ``(schema_json, block_bytes, count)`` for each block of a container file."""
+def iter_blocks(stream):
+    """Yield ``(schema_json, codec, stored_bytes, count)`` for each block of a container file, as stored."""
     s = _Stream(stream)
     if s.read(4) != b"Obj\x01":
         raise ValueError("not an Avro container file")
@@ -622,10 +629,54 @@ def iter_container(stream):
         count = s.read_long()
         size = s.read_long()
         data = s.read(size)
-        data = _decompress(codec, data)
         if s.read(16) != sync:
             raise ValueError("sync marker mismatch")
-        yield schema, data, count
+        yield schema, codec, data, count
+
+
+def iter_container(stream):
+    """Yield ``(schema_json, block_bytes, count)`` for each block of a container file."""
+    for schema, codec, data, count in iter_blocks(stream):
+        yield schema, _decompress(codec, data), count
+
+
+def merge_files(files: DataFrame, base: str, staging: str) -> DataFrame:
+    """Join archive files of one schema without decoding them; returns manifest rows.
+
+    ``files`` are manifest rows with ``target``, the relative path of the merged file, and that file's ``pane_index,
+    is_final`` and ``shard``. Blocks are copied one at a time, so a task needs little memory for files of any size. A
+    merged file appears under its name when it is complete; a rerun writes the same files again."""
+    storage = Storage.of(files.sparkSession)
+    names = [f.name for f in MANIFEST_SCHEMA.fields]
+
+    def merge(batches):
+        fs, base_path = storage.open(base)
+        _, staging_path = storage.open(staging)
+        fs.create_dir(staging_path, recursive=True)
+        writer = row = None
+
+        def finish():
+            writer.close()
+            return _manifest_batch([(f"{base.rstrip('/')}/{row['target']}", *(row[n] for n in names[1:9]), writer.rows, writer.bytes)])
+
+        for batch in batches:
+            for source in batch.to_pylist():
+                if writer and source["target"] != row["target"]:
+                    yield finish()
+                    writer = None
+                row = source
+                from_fs, path = storage.open(source["path"])
+                with from_fs.open_input_stream(path) as stream:
+                    for schema, codec, data, count in iter_blocks(stream):
+                        if writer is None:
+                            writer = _FileWriter(fs, staging_path, f"{base_path}/{row['target']}", schema, codec=codec)
+                        writer.add_block(data if codec == writer.codec else _compress(writer.codec, _decompress(codec, data)), count)
+        if writer:
+            yield finish()
+
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "target").sortWithinPartitions("target", "path").select("target", *names).mapInArrow(
+        merge, MANIFEST_SCHEMA)
 
 
 def _read_container_records(files: DataFrame, keep: tuple[str, ...], column: str, kind: T.DataType, reader_of) -> DataFrame:
