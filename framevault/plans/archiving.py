@@ -14,7 +14,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framevault.operators.frames import classify_frames
@@ -69,7 +69,7 @@ class Archive:
         return rejects.filter(F.col("error_class") == "tombstone").groupBy("topic").agg(F.count(F.lit(1)).alias("tombstones"))
 
 
-def archive_records(classified: DataFrame, minutes: int | None, shards: int, pane_index: int = 0,
+def archive_records(classified: DataFrame, minutes: int | None, shards: int, pane_index: int | Column = 0,
                     is_final: bool = False) -> DataFrame:
     """Valid classified messages as rows for ``write_archive``.
 

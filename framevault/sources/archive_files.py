@@ -606,25 +606,25 @@ def _decompress(codec: str, data: bytes) -> bytes:
     raise ValueError(f"unsupported codec {codec}")
 
 
-def iter_blocks(stream):
-    """Yield ``(schema_json, codec, stored_bytes, count)`` for each block of a container file, as stored."""
-    s = _Stream(stream)
+def _read_header(s: _Stream) -> tuple[str, str, bytes]:
+    """Schema text, codec and sync marker of a container file."""
     if s.read(4) != b"Obj\x01":
         raise ValueError("not an Avro container file")
     meta = {}
-    while True:
-        n = s.read_long()
-        if n == 0:
-            break
+    while (n := s.read_long()) != 0:
         if n < 0:
             n = -n
             s.read_long()
         for _ in range(n):
             key = s.read(s.read_long()).decode("utf-8")
             meta[key] = s.read(s.read_long())
-    sync = s.read(16)
-    schema = meta["avro.schema"].decode("utf-8")
-    codec = meta.get("avro.codec", b"null").decode("utf-8")
+    return meta["avro.schema"].decode("utf-8"), meta.get("avro.codec", b"null").decode("utf-8"), s.read(16)
+
+
+def iter_blocks(stream):
+    """Yield ``(schema_json, codec, stored_bytes, count)`` for each block of a container file, as stored."""
+    s = _Stream(stream)
+    schema, codec, sync = _read_header(s)
     while not s.at_end():
         count = s.read_long()
         size = s.read_long()
@@ -679,6 +679,22 @@ def merge_files(files: DataFrame, base: str, staging: str) -> DataFrame:
         merge, MANIFEST_SCHEMA)
 
 
+def embedded_schemas(files: DataFrame) -> DataFrame:
+    """``path, schema`` of container files: the schema in each file's header, which is all that is read of it."""
+    storage = Storage.of(files.sparkSession)
+
+    def read(batches):
+        for batch in batches:
+            paths, schemas = batch.column(0).to_pylist(), []
+            for path in paths:
+                fs, name = storage.open(path)
+                with fs.open_input_stream(name) as stream:
+                    schemas.append(_read_header(_Stream(stream, 1 << 14))[0])
+            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(schemas, pa.string())], ["path", "schema"])
+
+    return files.select("path").mapInArrow(read, "path string, schema string")
+
+
 def _read_container_records(files: DataFrame, keep: tuple[str, ...], column: str, kind: T.DataType, reader_of) -> DataFrame:
     """Every record of the container files in column ``path``, with the
     ``keep`` columns (strings) of its file.

@@ -23,6 +23,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file fits a path pattern."""
+    fs, hpath = _path(spark, pattern)
+    return len(fs.globStatus(hpath) or []) > 0
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Delete a file or folder that the calling job made itself."""
     fs, hpath = _path(spark, path)
