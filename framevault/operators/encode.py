@@ -36,35 +36,39 @@ def _value_problems(node, col: Column, path: str) -> list[Column]:
         for f in node["fields"]:
             checks.extend(_field_problems(f, col.getField(f["name"]), f"{path}.{f['name']}", guard=col.isNotNull()))
     elif t == "array":
-        item = node["items"]
-        item_ok = _element_ok(item)
-        checks.append(F.when(col.isNotNull() & F.exists(col, lambda x: ~item_ok(x)), F.lit(path)))
+        checks.append(F.when(~F.forall(col, lambda x: _fits(node["items"], x)), F.lit(path)))
     elif t == "map":
-        value = node["values"]
-        value_ok = _element_ok(value)
-        checks.append(F.when(col.isNotNull() & F.exists(F.map_values(col), lambda x: ~value_ok(x)), F.lit(path)))
+        checks.append(F.when(~F.forall(F.map_values(col), lambda x: _fits(node["values"], x)), F.lit(path)))
     return checks
 
 
-def _element_ok(node):
-    """A predicate for array items or map values (true when it fits)."""
-    def ok(x: Column) -> Column:
-        nullable = node["type"] == "null" or (node["type"] == "union" and any(b["type"] == "null" for b in node["branches"]))
-        cond = F.lit(True) if nullable else x.isNotNull()
-        inner = non_null_branch(node) if is_nullable_union(node) else node
-        if inner["type"] == "enum":
-            cond = cond & (x.isNull() | x.isin(inner["symbols"]))
-        elif inner["type"] == "fixed":
-            cond = cond & (x.isNull() | (F.length(x) == inner["size"]))
-        return F.coalesce(cond, F.lit(False))
-    return ok
+def _nullable(node) -> bool:
+    return node["type"] == "null" or (node["type"] == "union" and any(b["type"] == "null" for b in node["branches"]))
+
+
+def _fits(node, x: Column) -> Column:
+    """Whether a value inside an array or map, or inside a record there, fits at every depth (never null)."""
+    inner = non_null_branch(node) if is_nullable_union(node) else node
+    t = inner["type"]
+    fits = F.lit(True)
+    if t == "enum":
+        fits = x.isin(inner["symbols"])
+    elif t == "fixed":
+        fits = F.length(x) == inner["size"]
+    elif t == "record":
+        for f in inner["fields"]:
+            fits = fits & _fits(f["type"], x.getField(f["name"]))
+    elif t == "array":
+        fits = F.forall(x, lambda item: _fits(inner["items"], item))
+    elif t == "map":
+        fits = F.forall(F.map_values(x), lambda value: _fits(inner["values"], value))
+    return F.when(x.isNull(), F.lit(_nullable(node))).otherwise(fits)
 
 
 def _field_problems(field, col: Column, path: str, guard: Column | None = None) -> list[Column]:
     node = field["type"]
-    nullable = node["type"] == "null" or (node["type"] == "union" and any(b["type"] == "null" for b in node["branches"]))
     checks = []
-    if not nullable:
+    if not _nullable(node):
         checks.append(F.when(col.isNull(), F.lit(path)))
     checks.extend(_value_problems(node, col, path))
     if guard is not None:
@@ -77,8 +81,8 @@ def violations(df: DataFrame, schema_json: str) -> Column:
 
     A field fails when it is null but the schema admits no null, when an enum
     value is not exactly a symbol, when a fixed value has another size, or
-    when an array or map holds an element that fails. Nested fields are
-    named by path; a null record is named by itself only. A schema field
+    when an array or map holds a value that fails at any depth. Nested fields are
+    named by path, those in arrays and maps by the array or map; a null record is named by itself only. A schema field
     missing from the table fails unless it has a default.
     """
     node = avro_codec.parse_schema(schema_json)

@@ -168,11 +168,6 @@ def valid_records(messages: DataFrame, registry: DataFrame, keep: list[str] | No
     return classify_frames(messages, registry, keep).filter(F.col("error_class").isNull()).drop("error_class")
 
 
-def quarantine(classified: DataFrame) -> DataFrame:
-    """Undecodable messages other than tombstones, with their class."""
-    return classified.filter(F.col("error_class").isNotNull() & (F.col("error_class") != "tombstone"))
-
-
 def require_no_bad_frames(classified: DataFrame) -> DataFrame:
     """Fail the job on the first undecodable message (quarantine switched off).
 

@@ -147,3 +147,19 @@ def test_typed_decode_of_a_union_with_several_branches(spark):
     bodies = spark.createDataFrame([(1, bytearray(x)) for x in (b"\x00", b"\x02\x06", b"\x04\x02a")], "schema_id int, body binary")
     found = [r[0] and tuple(r[0]) for r in decode_as(bodies, registry, schema, ["schema_id"]).select("record.value").collect()]
     assert found == [None, (3, None), (None, "a")]
+
+
+def test_records_in_arrays_and_maps_are_checked(spark):
+    """Made-up order lines: a record in an array, and arrays of records in a map."""
+    from framevault.operators.encode import violations
+
+    line = ('{"type":"record","name":"Line","fields":[{"name":"sku","type":"string"},{"name":"unit","type":{"type":"enum",'
+            '"name":"Unit","symbols":["KG","PC"]}},{"name":"note","type":["null","string"]}]}')
+    schema = ('{"type":"record","name":"Order","fields":[{"name":"lines","type":{"type":"array","items":' + line + '}},'
+              '{"name":"extra","type":{"type":"map","values":{"type":"array","items":["null","Line"]}}}]}')
+    good = ("a", "KG", None)
+    rows = [([good, good], {"x": [good, None]}, []), ([], {}, []), ([good, (None, "PC", "n")], {}, ["lines"]), ([("a", "kg", None)], {}, ["lines"]),
+            ([None], {"x": [("a", None, None)]}, ["extra", "lines"]), ([good], {"x": None}, ["extra"]), (None, {"x": [("a", "PC", "")]}, ["lines"])]
+    kind = "struct<sku string, unit string, note string>"
+    df = spark.createDataFrame(rows, f"lines array<{kind}>, extra map<string, array<{kind}>>, want array<string>")
+    assert df.select(violations(df, schema).alias("got"), "want").filter("got != want").collect() == []
