@@ -1,9 +1,15 @@
 """Near-duplicate groups by an exact metric-space join on Jaccard distance.
 
 Documents are sets of word shingles, and 1 - Jaccard similarity is a metric.
-Documents that may be close first meet at shared min-hash keys, since most pairs
-of a corpus share nothing and a pivot tells nothing about them. Each meeting
-group is then joined around pivots: every member's distance to the pivot is
+Documents that may be close first meet at shared shingles, since most pairs of a
+corpus share nothing and a pivot tells nothing about them. If all sets are sorted
+in one order, two close ones share a shingle among the first few of each: with a
+similarity of 75 percent, the first quarter. Any order will do, so the rarest come
+first, as far as a sketch of all shingle counts can tell. Documents that only have
+a common passage in common then never meet. The place of a shared shingle in both
+orders also bounds what two sets can share, so edited copies of one text that have
+drifted too far apart are told apart without a comparison. Each meeting group is
+then joined around pivots: every member's distance to the pivot is
 measured once; those within the radius belong to the pivot's region and are
 linked to it, so pairs among them need no comparison. Members outside the region
 become the next pivots. They meet only the boundary of other regions: by the
@@ -17,17 +23,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from framevault.llm.common import slices, written
 from framevault.sources.tables import table
 
-#: Min-hash keys per document and hashes per key. Two documents at similarity
-#: 0.75 share no key with a probability of (1 - 0.75**5)**70, or 6e-9.
-KEYS, HASHES = 70, 5
-MIX = np.random.default_rng(20).integers(1 << 32, size=(2, KEYS * HASHES, 1), dtype=np.uint32) | np.uint32(1)
+#: Cells of the sketch of shingle counts. It only sets the order of shingles: where many share a cell, documents meet
+#: more often than they need to, but no link is lost.
+CELLS, CELL_BLOCK = 1 << 22, 1 << 16
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,27 +61,52 @@ def shingle_sets(texts: list[str | None], words_per_shingle: int) -> Iterator[np
         yield hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
 
 
-def _min_hash_keys(shingles: np.ndarray) -> np.ndarray:
-    low = _mixed(shingles).astype(np.uint32)
-    least = np.full((KEYS * HASHES, 1), 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(low), 4096):
-        least = np.minimum(least, ((low[i : i + 4096] ^ MIX[0]) * MIX[1]).min(1, keepdims=True))
-    keys = np.arange(KEYS, dtype=np.uint64)
-    for column in least.reshape(KEYS, HASHES).T:
-        keys = _mixed(keys * STEP + column)
-    return keys.view(np.int64)
+def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """How common the shingles of each cell are, as powers of two above chance: one byte per cell, whatever the corpus."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for part in slices([batch]):
+                for own in shingle_sets(part.column(1).to_pylist(), width):
+                    np.add.at(counts, own & np.uint64(CELLS - 1), 1)
+        yield from _blocks(dict(enumerate(counts.reshape(-1, CELL_BLOCK))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                part = np.frombuffer(pa.decompress(packed, CELL_BLOCK * 8, "zstd"), np.int64)
+                sums[block] = sums[block] + part if block in sums else part
+        yield from _blocks(sums)
+
+    def _blocks(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for block, part in sums.items():
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True)], pa.binary())], ["block", "counts"])
+
+    kind = "block int, counts binary"
+    counts = np.zeros((CELLS // CELL_BLOCK, CELL_BLOCK))
+    for block, packed in docs.mapInArrow(count, kind).repartition(CELLS // CELL_BLOCK, "block").mapInArrow(add, kind).collect():
+        counts[block] = np.frombuffer(pa.decompress(bytes(packed), CELL_BLOCK * 8, "zstd"), np.int64)
+    usual = np.median(counts)
+    return np.log2(np.maximum(counts.ravel() - usual - 6 * np.sqrt(usual + 1), 1)).astype(np.uint8)
 
-def _profiles(docs: DataFrame, width: int) -> DataFrame:
-    """Size, set hash (null if empty) and min-hash keys of each document."""
+
+def _profiles(docs: DataFrame, width: int, similarity: int) -> DataFrame:
+    """Size, set hash (null if empty) and meeting places of each document: its rarest shingles, as many as a set can
+    have that a set close to it lacks, and one more."""
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, width))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = common.value
         for batch in slices(batches):
             sizes, names, keys = [], [], []
             for own in shingle_sets(batch.column(1).to_pylist(), width):
                 sizes.append(len(own))
                 names.append(np.uint64(xxh3_64_intdigest(own.tobytes())).astype(np.int64) if len(own) else None)
-                keys.append(_min_hash_keys(own) if len(own) else None)
+                order = np.argsort(levels[own & np.uint64(CELLS - 1)], kind="stable")
+                keys.append(own[order[: len(own) + 1 - -(-len(own) * similarity // 100)]].view(np.int64) if len(own) else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["key", "size", "set", "keys"])
 
     return docs.mapInArrow(profile, f"key {docs.schema['key'].dataType.simpleString()}, size long, set long, keys array<long>")
@@ -136,32 +166,34 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     repeat a key are judged each by its own text.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    profiles = written(_profiles(docs, width), "profiles")
-    classes = profiles.where("set is not null").groupBy("set").agg(F.min("key").alias("least"), F.first("keys").alias("keys"))
+    profiles = written(_profiles(docs, width, similarity), "profiles")
+    classes = profiles.where("set is not null").groupBy("set").agg(F.min("key").alias("least"), F.first("size").alias("size"), F.first("keys").alias("keys"))
     group = Window.partitionBy("meeting")
-    meetings = classes.select("set", F.explode("keys").alias("meeting")).withColumn("members", F.count("*").over(group))
+    meetings = classes.select("set", "size", F.posexplode("keys").alias("place", "meeting")).withColumn("members", F.count("*").over(group))
     meetings = written(meetings.where("members > 1"), "meetings")
     # The member that meets the most others is the centre of its copies and the best first pivot.
     central = meetings.groupBy("set").agg(F.sum("members").alias("met"))
-    first = meetings.join(central, "set").withColumn("pivot", F.max(F.struct("met", "set")).over(group)["set"])
-    meetings = written(first.select("meeting", "set", "pivot"), "meetings")
+    first = meetings.join(central, "set").withColumn("first", F.max(F.struct("met", "set", "size", "place")).over(group)).where("set != first.set")
+    apart = first.withColumn("possible", _can_be_close("", "first.", similarity))
+    meetings = written(apart.select("meeting", "set", "size", "place", F.col("first.set").alias("pivot"), "possible"), "meetings")
 
     names = profiles.select("key", "set").join(central, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"))
     sets = written(_shingles(docs.join(names.select("key").distinct(), "key", "left_semi"), width).dropDuplicates(["set"]), "shingles")
-    measured = written(_distances(meetings.where("set != pivot").select("set", "pivot").distinct(), sets), "distances")
+    measured = written(_distances(meetings.where("possible").select("set", "pivot").distinct(), sets), "distances")
     near = 100 * F.col("shared") >= similarity * F.col("total")
     links = measured.where(near).select("set", "pivot")
-    rest = meetings.join(measured, ["set", "pivot"]).select("meeting", "set", (1 - F.col("shared") / F.col("total")).alias("distance"))
+    distance = (1 - F.col("shared") / F.col("total")).alias("distance")
+    rest = meetings.join(measured, ["set", "pivot"], "left").select("meeting", "set", "size", "place", distance)
     roots, pivots = _components(links), 8
     while True:
         rest = written(_open_groups(rest, roots), "meetings")
         if rest.isEmpty():
             break
-        pairs = _boundary_pairs(rest, pivots, 1 - similarity / 100)
+        pairs = _boundary_pairs(rest, pivots, similarity)
         more = written(_distances(pairs, sets).where(near).select("set", "pivot"), "distances")
         if not more.isEmpty():
             roots = _join_regions(roots, more)
-        rest, pivots = rest.where(F.col("turn") > pivots).select("meeting", "set", "distance"), pivots * 8
+        rest, pivots = rest.where(F.col("turn") > pivots).select("meeting", "set", "size", "place", "distance"), pivots * 8
     named = classes.select("set", "least").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = named.groupBy("root").agg(F.min("least").alias("component"))
     found = named.join(smallest, "root").select("set", "component")
@@ -189,15 +221,25 @@ def _open_groups(meetings: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = meetings.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     several = rooted.withColumn("linked", F.min("root").over(group) == F.max("root").over(group)).where("not linked")
     sized = several.withColumn("region", F.count("*").over(Window.partitionBy("meeting", "root")))
-    return sized.withColumn("turn", F.row_number().over(group.orderBy("region", "root", "set"))).select("meeting", "set", "distance", "root", "turn")
+    return sized.withColumn("turn", F.row_number().over(group.orderBy("region", "root", "set"))).select("meeting", "set", "size", "place", "distance", "root", "turn")
+
+
+def _can_be_close(a: str, b: str, similarity: int) -> Column:
+    """Whether two sets can reach the similarity if the shingle they meet at is the first they share.
+
+    They share at most what comes from there on in the shorter remainder."""
+    room = F.least(F.col(f"{a}size") - F.col(f"{a}place"), F.col(f"{b}size") - F.col(f"{b}place"))
+    return room * (100 + similarity) >= similarity * (F.col(f"{a}size") + F.col(f"{b}size"))
 
 
-def _boundary_pairs(groups: DataFrame, pivots: int, radius: float) -> DataFrame:
-    """Pairs of the next pivots with members of other regions that the triangle
-    inequality leaves: their distances to the first pivot differ by the radius at most."""
-    chosen = groups.where(F.col("turn") <= pivots).select("meeting", F.col("set").alias("pivot"), F.col("distance").alias("at"), F.col("root").alias("region"), F.col("turn").alias("before"))
-    close = F.abs(F.col("distance") - F.col("at")) <= radius + 1e-9
-    return groups.join(chosen, "meeting").where((F.col("turn") > F.col("before")) & (F.col("root") != F.col("region")) & close).select(F.least("set", "pivot").alias("set"), F.greatest("set", "pivot").alias("pivot")).distinct()
+def _boundary_pairs(groups: DataFrame, pivots: int, similarity: int) -> DataFrame:
+    """Pairs of the next pivots with members of other regions that the triangle inequality leaves: their distances to
+    the first pivot, if measured, differ by the radius at most."""
+    other = F.struct("set", "size", "place", "distance", "root", "turn").alias("next")
+    chosen = groups.where(F.col("turn") <= pivots).select("meeting", other)
+    close = F.coalesce(F.abs(F.col("distance") - F.col("next.distance")) <= 1 - similarity / 100 + 1e-9, F.lit(True))
+    apart = groups.join(chosen, "meeting").where((F.col("turn") > F.col("next.turn")) & (F.col("root") != F.col("next.root")) & close & _can_be_close("", "next.", similarity))
+    return apart.select(F.least("set", "next.set").alias("set"), F.greatest("set", "next.set").alias("pivot")).distinct()
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

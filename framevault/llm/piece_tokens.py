@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,10 @@ MARK = "▁"
 #: of other characters, or words, each with the marks before it.
 LETTER = r"[^\W\d_¹²³]"
 CUTS = (re.compile(f"{MARK}*{LETTER}+|{MARK}*(?:(?!{LETTER})[^{MARK}])+|{MARK}+"), re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+"))
-#: Words whose pieces a worker process remembers between batches and tasks.
-REMEMBERED = 500_000
+#: Bytes of words and their ids that a worker process remembers between batches and tasks, and the longest such word.
+REMEMBERED_BYTES, REMEMBERED_LENGTH = 64 << 20, 64
+#: What a remembered word takes besides its characters and ids.
+WORD_OVERHEAD = 180
 
 
 @dataclass
@@ -52,7 +54,8 @@ class Pieces:
     tails: dict[str, set[int]] = field(default_factory=dict)
     ends: dict[str, list[int]] = field(default_factory=dict)
     pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
-    known: dict[str, list[int]] = field(default_factory=dict)
+    known: dict[str, bytes] = field(default_factory=dict)
+    held: int = 0
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
@@ -101,8 +104,18 @@ class Pieces:
         found = self.ends[tail] = sorted({1}.union(*(self.tails.get(tail[i:], ()) for i in range(len(tail)))), reverse=True)
         return found
 
-    def encode_words(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
-        """Piece ids of each distinct word, in sorted order."""
+    def remember(self, words: dict[str, bytes]) -> None:
+        """Keep the ids of short words, and forget all earlier ones when the space for them is used up."""
+        short = {w: ids for w, ids in words.items() if len(w) <= REMEMBERED_LENGTH}
+        size = sum(2 * len(w) + len(ids) + WORD_OVERHEAD for w, ids in short.items())
+        if self.held + size > REMEMBERED_BYTES:
+            self.known.clear()
+            self.held = 0
+        self.known.update(short)
+        self.held += size
+
+    def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Piece ids of each distinct word as 4-byte numbers, in sorted order."""
         last: list[str] = [""]
         before, whole, ends, pairs = "", self.whole, self.ends, self.pairs
         for word in sorted(words):
@@ -131,7 +144,7 @@ class Pieces:
                 end -= len(piece)
                 own = self.ids.get(piece)
                 ids += [own] if own is not None else [self.byte_ids[b] for b in reversed(piece.encode())]
-            yield word, ids[::-1]
+            yield word, array("i", reversed(ids)).tobytes()
 
 
 def encode_pieces(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_id", carry: list[str] | None = None) -> DataFrame:
@@ -150,13 +163,12 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, text: str = "text", key: str
             texts = batch.column(1).to_pylist()
             words = [sent.value.words.findall(MARK + x.replace(" ", MARK)) if x else [] for x in texts]
             distinct = set().union(*words)
-            if len(known) > REMEMBERED:
-                known.clear()
-            known.update(sent.value.encode_words([w for w in distinct if w not in known]))
+            fresh = dict(sent.value.encode_words([w for w in distinct if w not in known]))
             number = {w: i for i, w in enumerate(distinct)}
-            parts = [known[w] for w in distinct]
-            sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-            starts, flat = np.cumsum(sizes) - sizes, np.fromiter(chain.from_iterable(parts), np.int32, sizes.sum())
+            parts = [fresh[w] if w in fresh else known[w] for w in distinct]
+            sent.value.remember(fresh)
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+            starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(parts), np.int32)
             at = np.fromiter((number[w] for x in words for w in x), np.int64, sum(map(len, words)))
             own = sizes[at]
             ends = np.cumsum(own)

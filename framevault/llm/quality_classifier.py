@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framevault.llm.common import fold, slices
+from framevault.llm.common import fold, slices, written
 from framevault.sources.tables import table
 
 #: Shares of repeated words in a text from which an indicator is set.
@@ -109,17 +109,20 @@ def draw_rows(rows: DataFrame, wanted: int, total: float) -> DataFrame:
     return rows.where(F.col("draw") <= highest).orderBy("draw").limit(2 * wanted)
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality", sample_rows: int = 6_000, cost: float = 1.0) -> QualityModel:
+def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality", sample_rows: int = 6_000, count_rows: int = 60_000, cost: float = 1.0) -> QualityModel:
     """Learn from documents with a 0 or 1 in ``labels``.
 
-    The n-gram counts cover every labelled document; the linear model is fitted
-    on the driver to about ``sample_rows`` of them, chosen by a hash of key and
-    text so that each has the same chance, and the curve that turns margins
-    into scores to every fourth of those, held out first. Without both
-    labels, every score is the share of good documents (0.5 if none).
+    A hash of the key gives every labelled document the same chance. The n-gram
+    counts come from about ``count_rows`` of them (all, if fewer), whose keys and
+    labels are small enough to go to the texts. The linear model is fitted on the
+    driver to about ``sample_rows`` of these, and the curve that turns margins
+    into scores to every fourth of those, held out first. Without both labels,
+    every score is the share of good documents (0.5 if none).
     """
-    marks = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("key")).agg(F.min(label).cast("int").alias("label"))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(marks, "key").select("label", "text", F.xxhash64("key", "text").alias("draw"))
+    marks = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("key")).agg(F.min(label).cast("int").alias("label")).withColumn("draw", F.xxhash64("key"))
+    labelled = marks.count()
+    chosen = written(draw_rows(marks, count_rows, max(labelled, 1)), "labels")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key").select("label", "text", "draw")
     counted = rows.select("label", "text").mapInArrow(_count, "slot long, bad long, good long").groupBy("slot").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
     counts, total = np.zeros((2, SLOTS)), np.zeros(2)
     for i, side in enumerate(("bad", "good")):
@@ -131,7 +134,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
         return QualityModel(np.zeros(SLOTS), 0.0, 1.0, float(np.log(chance / (1 - chance))))
     ratios = np.log((counts[1] + 1) / (total[1] + 2)) - np.log((counts[0] + 1) / (total[0] + 2))
 
-    sample = draw_rows(rows, sample_rows, total.sum()).select("label", "text").mapInArrow(_features, "label int, slots binary").toPandas()
+    sample = draw_rows(rows, sample_rows, labelled).select("label", "text").mapInArrow(_features, "label int, slots binary").toPandas()
     slots = [np.frombuffer(x, np.int32) for x in sample.slots]
     signs = 2 * sample.label.to_numpy() - 1
     if len(set(signs)) < 2:
@@ -178,5 +181,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled ones; ``held_out`` marks the fifth that the model has not seen."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = table(spark, tables_dir, "labels")
-    model = learn_quality(docs.where(fold("doc_id", 5) != 0), labels)
+    model = learn_quality(docs.where(fold("doc_id", 5) != 0), labels.where(fold("doc_id", 5) != 0))
     return score_quality(docs, model).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")

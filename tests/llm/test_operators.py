@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,7 +122,8 @@ def test_substrings(docs, rows, none):
     assert substring_dedup.drop_repeated_substrings(none).count() == 0
 
 
-def test_near_duplicates(docs, rows, none):
+@pytest.mark.parametrize("similarity", [50, 75])
+def test_near_duplicates(docs, rows, none, similarity):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
         return {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, 1))} if words else set()
@@ -130,11 +132,11 @@ def test_near_duplicates(docs, rows, none):
     group = {i: i for i in sets}
     for i in sets:
         for j in sets:
-            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= similarity * len(sets[i] | sets[j]):
                 a, b = sorted((group[i], group[j]))
                 group = {k: a if v == b else v for k, v in group.items()}
     expected = sorted((r[0], len(sets[r[0]]), group[r[0]]) for r in rows)
-    assert sorted(map(tuple, jaccard_join.near_duplicate_groups(docs).collect())) == expected
+    assert sorted(map(tuple, jaccard_join.near_duplicate_groups(docs, similarity=similarity).collect())) == expected
     assert jaccard_join.near_duplicate_groups(none).count() == 0
 
 
@@ -192,3 +194,26 @@ def test_models_without_data(docs, none, spark):
     model = quality_classifier.learn_quality(none, spark.createDataFrame([], "doc_id long, quality int"))
     assert quality_classifier.score_quality(docs, model).where("score between 0 and 1").count() == docs.count()
     assert {x.lang_pred for x in language_id.identify_language(docs, language_id.learn_languages(none)).collect()} == {"und"}
+
+
+@pytest.mark.parametrize("similarity", [50, 75])
+def test_edited_copies_are_linked_as_brute_force_links_them(spark, similarity):
+    """Made-up copies of three texts with more and more words changed, so that many pairs lie around the limit."""
+    random = Random(similarity)
+    base = [[f"w{random.randrange(10**6)}" for _ in range(120)] for _ in range(3)]
+    texts = []
+    for i in range(240):
+        words = list(base[i % 3])
+        for _ in range(random.randrange(12)):
+            words[random.randrange(120)] = f"x{random.randrange(10**6)}"
+        texts.append(words[:random.choice((120, 110, 60))])
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in texts]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= similarity * len(a | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicate_groups(docs, similarity=similarity).collect()}
+    assert got == dict(enumerate(group)) and 3 < len(set(group)) < 200
