@@ -27,12 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from framevault.llm.common import slices, written
+from framevault.llm.common import release_shuffles, slices, written
+from framevault.session import new_work_dir
+from framevault.sources.folders import delete
 from framevault.sources.tables import table
 
 #: Cells of the sketch of shingle counts. It only sets the order of shingles: where many share a cell, documents meet
 #: more often than they need to, but no link is lost.
-CELLS, CELL_BLOCK = 1 << 22, 1 << 16
+CELLS, CELL_BLOCK = 1 << 20, 1 << 16
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -112,8 +114,15 @@ def _profiles(docs: DataFrame, width: int, similarity: int) -> DataFrame:
     return docs.mapInArrow(profile, f"key {docs.schema['key'].dataType.simpleString()}, size long, set long, keys array<long>")
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact shared and total shingles of each pair ``set``, ``pivot``."""
+def _distances(pairs: DataFrame, docs: DataFrame, names: DataFrame, width: int) -> DataFrame:
+    """Exact shared and total shingles of each pair ``set``, ``pivot``.
+
+    Shingles are made for the sets in question only, each from the document that ``names`` has for it."""
+    pairs = written(pairs, "pairs")
+    asked = pairs.select("set").union(pairs.select("pivot")).distinct().join(names, "set").select("key").distinct()
+    spark, place = docs.sparkSession, new_work_dir(docs.sparkSession, "shingles")
+    _shingles(docs.join(written(asked, "asked"), "key", "left_semi"), width).dropDuplicates(["set"]).write.parquet(place)
+    sets = spark.read.schema("set long, shingles binary").parquet(place)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +135,11 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.int64()), pa.array(total, pa.int64())], ["set", "pivot", "shared", "total"])
 
     sides = pairs.join(sets, "set").join(sets.select(F.col("set").alias("pivot"), F.col("shingles").alias("others")), "pivot")
-    return sides.select("set", "pivot", "shingles", "others").mapInArrow(measure, "set long, pivot long, shared long, total long")
+    measured = written(sides.select("set", "pivot", "shingles", "others").mapInArrow(measure, "set long, pivot long, shared long, total long"), "distances")
+    # By far the largest table here, and no longer needed.
+    delete(spark, place)
+    release_shuffles(spark)
+    return measured
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -169,17 +182,20 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     profiles = written(_profiles(docs, width, similarity), "profiles")
     classes = profiles.where("set is not null").groupBy("set").agg(F.min("key").alias("least"), F.first("size").alias("size"), F.first("keys").alias("keys"))
     group = Window.partitionBy("meeting")
-    meetings = classes.select("set", "size", F.posexplode("keys").alias("place", "meeting")).withColumn("members", F.count("*").over(group))
-    meetings = written(meetings.where("members > 1"), "meetings")
+    # Only three numbers travel for each meeting place, of which there are many.
+    placed = classes.select("set", "size", F.posexplode("keys").alias("place", "meeting")).select(
+        "set", "meeting", (F.shiftleft("size", 32) + F.col("place")).alias("spot")).repartition("meeting")
+    placed = placed.select("set", "meeting", F.shiftright("spot", 32).alias("size"), F.col("spot").bitwiseAND(0xFFFFFFFF).alias("place"))
+    meetings = written(_with_partners(placed, similarity), "meetings")
+    release_shuffles(docs.sparkSession)
     # The member that meets the most others is the centre of its copies and the best first pivot.
     central = meetings.groupBy("set").agg(F.sum("members").alias("met"))
     first = meetings.join(central, "set").withColumn("first", F.max(F.struct("met", "set", "size", "place")).over(group)).where("set != first.set")
     apart = first.withColumn("possible", _can_be_close("", "first.", similarity))
     meetings = written(apart.select("meeting", "set", "size", "place", F.col("first.set").alias("pivot"), "possible"), "meetings")
 
-    names = profiles.select("key", "set").join(central, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"))
-    sets = written(_shingles(docs.join(names.select("key").distinct(), "key", "left_semi"), width).dropDuplicates(["set"]), "shingles")
-    measured = written(_distances(meetings.where("possible").select("set", "pivot").distinct(), sets), "distances")
+    names = written(classes.select("set", F.col("least").alias("key")), "names")
+    measured = _distances(meetings.where("possible").select("set", "pivot").distinct(), docs, names, width)
     near = 100 * F.col("shared") >= similarity * F.col("total")
     links = measured.where(near).select("set", "pivot")
     distance = (1 - F.col("shared") / F.col("total")).alias("distance")
@@ -190,11 +206,11 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         if rest.isEmpty():
             break
         pairs = _boundary_pairs(rest, pivots, similarity)
-        more = written(_distances(pairs, sets).where(near).select("set", "pivot"), "distances")
+        more = _distances(pairs, docs, names, width).where(near).select("set", "pivot")
         if not more.isEmpty():
             roots = _join_regions(roots, more)
         rest, pivots = rest.where(F.col("turn") > pivots).select("meeting", "set", "size", "place", "distance"), pivots * 8
-    named = classes.select("set", "least").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    named = names.select("set", F.col("key").alias("least")).join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = named.groupBy("root").agg(F.min("least").alias("component"))
     found = named.join(smallest, "root").select("set", "component")
     return profiles.drop("keys").join(found, "set", "left").select(
@@ -224,6 +240,19 @@ def _open_groups(meetings: DataFrame, roots: DataFrame) -> DataFrame:
     return sized.withColumn("turn", F.row_number().over(group.orderBy("region", "root", "set"))).select("meeting", "set", "size", "place", "distance", "root", "turn")
 
 
+def _with_partners(meetings: DataFrame, similarity: int) -> DataFrame:
+    """Members that can be close to another at this meeting, and how many there are.
+
+    By the rule of ``_can_be_close``, a partner's size has a limit for each member. Someone else must be small enough, and
+    someone else's limit must be large enough; for a meeting of two that is exact."""
+    limited = meetings.withColumn("limit", (F.col("size") - F.col("place")) * (100 + similarity) / similarity - F.col("size") + 1e-6)
+    # Running values from both ends leave out the member itself.
+    sides = [Window.partitionBy("meeting").orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in ("set", F.desc("set"))]
+    smallest, widest = F.least(*[F.min("size").over(x) for x in sides]), F.greatest(*[F.max("limit").over(x) for x in sides])
+    paired = limited.withColumns({"smallest": smallest, "widest": widest}).where("smallest <= limit and widest >= size")
+    return paired.select("set", "size", "place", "meeting", F.count("*").over(Window.partitionBy("meeting")).alias("members"))
+
+
 def _can_be_close(a: str, b: str, similarity: int) -> Column:
     """Whether two sets can reach the similarity if the shingle they meet at is the first they share.
 

@@ -30,7 +30,7 @@ MARK = "▁"
 LETTER = r"[^\W\d_¹²³]"
 CUTS = (re.compile(f"{MARK}*{LETTER}+|{MARK}*(?:(?!{LETTER})[^{MARK}])+|{MARK}+"), re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+"))
 #: Bytes of words and their ids that a worker process remembers between batches and tasks, and the longest such word.
-REMEMBERED_BYTES, REMEMBERED_LENGTH = 64 << 20, 64
+REMEMBERED_BYTES, REMEMBERED_LENGTH = 128 << 20, 64
 #: What a remembered word takes besides its characters and ids.
 WORD_OVERHEAD = 180
 
@@ -159,7 +159,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, text: str = "text", key: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = sent.value.known
-        for batch in slices(batches):
+        for batch in slices(batches, limit=1 << 20):
             texts = batch.column(1).to_pylist()
             words = [sent.value.words.findall(MARK + x.replace(" ", MARK)) if x else [] for x in texts]
             distinct = set().union(*words)
