@@ -27,9 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from framevault.llm.common import release_shuffles, slices, written
-from framevault.session import new_work_dir
-from framevault.sources.folders import delete
+from framevault.llm.common import slices, written
 from framevault.sources.tables import table
 
 #: Cells of the sketch of shingle counts. It only sets the order of shingles: where many share a cell, documents meet
@@ -119,10 +117,10 @@ def _distances(pairs: DataFrame, docs: DataFrame, names: DataFrame, width: int)
 
     Shingles are made for the sets in question only, each from the document that ``names`` has for it."""
     pairs = written(pairs, "pairs")
-    asked = pairs.select("set").union(pairs.select("pivot")).distinct().join(names, "set").select("key").distinct()
-    spark, place = docs.sparkSession, new_work_dir(docs.sparkSession, "shingles")
-    _shingles(docs.join(written(asked, "asked"), "key", "left_semi"), width).dropDuplicates(["set"]).write.parquet(place)
-    sets = spark.read.schema("set long, shingles binary").parquet(place)
+
+    def side(column: str, into: str) -> DataFrame:
+        asked = written(pairs.select(F.col(column).alias("set")).distinct().join(names, "set").select("key").distinct(), "asked")
+        return _shingles(docs.join(asked, "key", "left_semi"), width).select(F.col("set").alias(column), F.col("shingles").alias(into))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,12 +132,10 @@ def _distances(pairs: DataFrame, docs: DataFrame, names: DataFrame, width: int)
                 total.append(len(both) - shared[-1])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.int64()), pa.array(total, pa.int64())], ["set", "pivot", "shared", "total"])
 
-    sides = pairs.join(sets, "set").join(sets.select(F.col("set").alias("pivot"), F.col("shingles").alias("others")), "pivot")
-    measured = written(sides.select("set", "pivot", "shingles", "others").mapInArrow(measure, "set long, pivot long, shared long, total long"), "distances")
-    # By far the largest table here, and no longer needed.
-    delete(spark, place)
-    release_shuffles(spark)
-    return measured
+    sides = pairs.join(side("set", "shingles"), "set").join(side("pivot", "others"), "pivot")
+    measured = sides.select("set", "pivot", "shingles", "others").mapInArrow(measure, "set long, pivot long, shared long, total long")
+    # Rows that repeat a key give a set more than once.
+    return written(measured.distinct(), "distances")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -187,7 +183,6 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         "set", "meeting", (F.shiftleft("size", 32) + F.col("place")).alias("spot")).repartition("meeting")
     placed = placed.select("set", "meeting", F.shiftright("spot", 32).alias("size"), F.col("spot").bitwiseAND(0xFFFFFFFF).alias("place"))
     meetings = written(_with_partners(placed, similarity), "meetings")
-    release_shuffles(docs.sparkSession)
     # The member that meets the most others is the centre of its copies and the best first pivot.
     central = meetings.groupBy("set").agg(F.sum("members").alias("met"))
     first = meetings.join(central, "set").withColumn("first", F.max(F.struct("met", "set", "size", "place")).over(group)).where("set != first.set")
