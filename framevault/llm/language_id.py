@@ -3,6 +3,8 @@
 A suffix automaton holds sample text of each language. A text is cut greedily
 into the longest phrases that occur in that sample; the fewer phrases it needs
 per character, the closer it is to the language (Ziv-Merhav cross-parsing).
+Text is parsed as UTF-8 bytes and each automaton has the bytes of its own
+language as its alphabet, so scripts of any size are told apart.
 """
 
 from __future__ import annotations
@@ -19,9 +21,7 @@ from xxhash import xxh3_64_intdigest
 from framevault.llm.common import fold, slices
 from framevault.sources.tables import table
 
-#: Symbols of the automata: the 62 most common characters of the samples, any other one, and a break between sample texts.
-ALPHABET, OTHER, BREAK = 64, 62, 63
-#: Characters that are parsed in one go; a phrase also ends where a piece ends.
+#: Bytes that are parsed in one go; a phrase also ends where a piece ends.
 PIECE = 1024
 #: Tasks that merge the samples of all others before the driver does.
 MERGED_BY = 16
@@ -30,16 +30,17 @@ MERGED_BY = 16
 @dataclass
 class LanguageModel:
     """``tables[i]`` is the automaton of ``languages[i]``, one row of next
-    states per state. A negative entry ends the phrase; its complement is the
-    state after the character that starts the next one."""
+    states per state and one column per symbol; ``symbols[i]`` gives the symbol
+    of each byte. A negative entry ends the phrase; its complement is the state
+    after the byte that starts the next one."""
 
     languages: list[str]
-    symbols: np.ndarray
+    symbols: list[np.ndarray]
     tables: list[np.ndarray]
 
 
-def suffix_automaton(codes: list[int]) -> np.ndarray:
-    """Next-state table of all substrings of ``codes``."""
+def suffix_automaton(codes: list[int], alphabet: int) -> np.ndarray:
+    """Next-state table of all substrings of ``codes``, which are under ``alphabet``."""
     following: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for code in codes:
@@ -63,7 +64,7 @@ def suffix_automaton(codes: list[int]) -> np.ndarray:
                 link[q] = q = copy
             link[new] = q
         last = new
-    states = np.full((len(length), ALPHABET), -1, np.int32)
+    states = np.full((len(length), alphabet), -1, np.int32)
     for state, edges in enumerate(following):
         states[state, list(edges)] = list(edges.values())
     restart = np.maximum(states[0], 0)
@@ -127,24 +128,25 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sam
     for row in drawn.collect():
         samples.setdefault(row.lang, Sample(sample_chars)).add(row.text)
     texts = {name: "".join(x + "\0" for x in samples[name].pieces()) for name in sorted(samples)}
-    every = np.frombuffer("".join(texts.values()).encode("utf-32-le", "replace"), np.uint32)
-    chars, counts = np.unique(every[every > 0], return_counts=True)
-    symbols = np.full(0x110000, OTHER, np.uint8)
-    symbols[chars[np.argsort(-counts, kind="stable")][:OTHER]] = np.arange(min(OTHER, len(chars)))
-    languages = sorted(texts)
-    tables = []
+    languages, symbols, tables = sorted(texts), [], []
     for x in languages:
-        points = np.frombuffer(texts[x].encode("utf-32-le", "replace"), np.uint32)
-        tables.append(suffix_automaton(np.where(points == 0, BREAK, symbols[points]).tolist()))
+        sample = np.frombuffer(texts[x].encode("utf-8", "replace"), np.uint8)
+        own = np.unique(sample[sample > 0])
+        # Two more symbols: the break between pieces, and any byte that the sample lacks.
+        pause, other = len(own), len(own) + 1
+        symbols.append(np.full(256, other, np.uint8))
+        symbols[-1][own] = np.arange(len(own))
+        tables.append(suffix_automaton(np.where(sample == 0, pause, symbols[-1][sample]).tolist(), other + 1))
     return LanguageModel(languages, symbols, tables)
 
 
 def count_phrases(model: LanguageModel, texts: list[str]) -> np.ndarray:
     """Phrases that each text needs in each language, [texts, languages].
 
-    All pieces of all texts advance together, one character at a time."""
-    lengths = np.array([len(x) for x in texts], np.int64)
-    codes = model.symbols[np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)]
+    All pieces of all texts advance together, one byte at a time."""
+    encoded = [x.encode("utf-8", "replace") for x in texts]
+    lengths = np.array([len(x) for x in encoded], np.int64)
+    whole = np.frombuffer(b"".join(encoded), np.uint8)
     pieces = -(-lengths // PIECE)
     of = np.repeat(np.arange(len(texts)), pieces)
     nth = np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -155,13 +157,13 @@ def count_phrases(model: LanguageModel, texts: list[str]) -> np.ndarray:
     active = np.searchsorted(-sizes, -np.arange(PIECE), "left")
     out = np.zeros((len(texts), len(model.tables)), np.int64)
     for i, next_state in enumerate(model.tables):
-        flat = next_state.ravel()
+        flat, alphabet, codes = next_state.ravel(), next_state.shape[1], model.symbols[i][whole]
         state, phrases = np.zeros(len(of), np.int32), np.ones(len(of), np.int32)
         for t in range(PIECE):
             n = active[t]
             if not n:
                 break
-            to = flat[state[:n] * ALPHABET + codes[starts[:n] + t]]
+            to = flat[state[:n] * alphabet + codes[starts[:n] + t]]
             ended = to >> 31
             phrases[:n] -= ended
             state[:n] = to ^ ended
