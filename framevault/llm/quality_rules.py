@@ -8,6 +8,8 @@ document rules on length and repetition. Everything runs as Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,28 +23,38 @@ BOILERPLATE = (
     "accept all cookies", "add to cart", "all rights reserved", "click here", "cookie policy", "enable javascript",
     "lorem ipsum", "privacy policy", "read more", "share this", "sign in", "sign up", "skip to content", "terms of use",
 )
-#: The phrases as whole words.
-FURNITURE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
+#: Symbols that belong to writing: the mark of a heading, list item or quotation, and any within a word, as in R&D.
+MARKS = r"^\s*(?:#{1,6}|[*>])\s+|(?<=[\p{L}\p{N}])[#*$%&|<>](?=[\p{L}\p{N}])"
 #: Characters of a short line, and the percentage that is a large part of a longer one.
 SHORT_LINE, LARGE_PART = 60, 25
 #: Words of a repeated passage.
 WINDOW = 8
 
 
-def good_line(line: Column) -> Column:
-    """Whether a line passes every line rule; blank lines pass."""
+def _symbols(text: Column) -> Column:
+    return F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
+
+
+def good_line(line: Column, phrases: Sequence[str] = BOILERPLATE) -> Column:
+    """Whether a line passes every line rule; blank lines pass.
+
+    ``phrases`` are lower-case phrases of page furniture, matched as whole words."""
     size = F.length(line)
-    noise = size - F.length(F.translate(line, SYMBOLS, ""))
+    noise = _symbols(line) * 20 > size
+    stray = _symbols(F.regexp_replace(line, MARKS, ""))
     navigation = line.rlike(r"(\|.*\|.*\|)|(\S+ [>»›] \S+ [>»›] )")
-    shouting = line.rlike(r"\p{Lu}[^\p{Ll}]{12,}") & ~line.rlike(r"\p{Ll}")
+    # Scripts without capitals can't shout, so one uncased or small letter clears the line.
+    shouting = ~line.rlike(r"[\p{Ll}\p{Lo}]") & line.rlike(r"(?:\p{Lu}\P{Lu}*+){12}")
     runs_on = (size > 200) & ~line.rlike(r"[.!?:;,。！？]")
     lower = F.lower(line)
-    phrases = F.length(lower) - F.length(F.regexp_replace(lower, FURNITURE, ""))
-    furniture = lower.rlike("|".join(BOILERPLATE)) & (phrases > 0) & ((size <= SHORT_LINE) | (phrases * 100 >= size * LARGE_PART))
-    return ~(navigation | (noise * 20 > size) | shouting | runs_on | furniture)
+    listed = "|".join(rf"\Q{x}\E" for x in phrases)
+    found = F.length(lower) - F.length(F.regexp_replace(lower, rf"(?<![\p{{L}}\p{{N}}])(?:{listed})(?![\p{{L}}\p{{N}}])", ""))
+    furniture = lower.rlike(listed) & (found > 0) & ((size <= SHORT_LINE) | (found * 100 >= size * LARGE_PART)) if phrases else F.lit(False)
+    return ~(navigation | (noise & (stray > 1)) | shouting | runs_on | furniture)
 
 
-def apply_quality_rules(docs: DataFrame, text: str = "text", key: str = "doc_id", min_words: int = 20, max_repeated: int = 30, max_lost: int = 50) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, text: str = "text", key: str = "doc_id", min_words: int = 20, max_repeated: int = 30, max_lost: int = 50,
+                        phrases: Sequence[str] = BOILERPLATE) -> DataFrame:
     """Measure, clean and judge each document.
 
     Returns ``key``; the counts ``n_words``, ``word_chars`` (characters in
@@ -50,7 +62,7 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", key: str = "doc_id"
     earlier one) and ``n_repeat_words`` (words inside eight-word passages found
     twice or more); ``base_failed`` (under ``min_words`` words, or over
     ``max_repeated`` percent of them repeated); ``cleaned``, the text without
-    failing lines; and ``kept``: the document passes and loses at most
+    failing lines (``phrases`` are those of page furniture); and ``kept``: the document passes and loses at most
     ``max_lost`` percent of its characters. Null text has no words and fails.
     Repeated rows are judged each.
     """
@@ -90,7 +102,7 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", key: str = "doc_id"
         (F.size("with_words") - F.size(F.array_distinct("with_words"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         F.length(full).alias("size"),
-        F.array_join(F.filter("lines", good_line), "\n").alias("cleaned"),
+        F.array_join(F.filter("lines", lambda x: good_line(x, phrases)), "\n").alias("cleaned"),
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     lost = F.col("size") - F.length("cleaned")

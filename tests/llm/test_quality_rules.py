@@ -15,3 +15,16 @@ def test_prose_keeps_its_phrases(spark):
     one, two, three = apply_quality_rules(docs).orderBy("doc_id").collect()
     assert (one.kept, one.cleaned, two.kept, two.cleaned) == (True, prose, True, prose)
     assert three.cleaned == "A design in blue\nThey spread more"
+
+
+def test_marks_and_uncased_scripts_are_no_noise(spark):
+    good = ["这项研究由 AI 实验室完成，结果已经发表在期刊上。", "## Heading", "* Buy milk", "R&D costs rose.", "> So it was said.", "NASA", "Q&A with AT&T"]
+    bad = ["BUY NOW AND SAVE A LOT OF MONEY", "$$$ *** $$$", "Home | News | Sport | Contact"]
+    docs = spark.createDataFrame([(1, "\n".join([*good, *bad]))], "doc_id long, text string")
+    assert apply_quality_rules(docs).first().cleaned.split("\n") == good
+
+
+def test_phrases_of_another_language(spark):
+    docs = spark.createDataFrame([(1, "Mehr lesen\nSign in\nDer Rest bleibt.")], "doc_id long, text string")
+    assert apply_quality_rules(docs, phrases=["mehr lesen"]).first().cleaned == "Sign in\nDer Rest bleibt."
+    assert apply_quality_rules(docs, phrases=[]).first().cleaned == "Mehr lesen\nSign in\nDer Rest bleibt."
