@@ -9,6 +9,8 @@ schema?) runs in Python, on Arrow batches, inside ``mapInArrow``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,12 +26,12 @@ ERROR_CLASSES = ("tombstone", "bad_magic", "short_header", "unknown_schema", "no
 _REGISTRY_COLUMNS = ["schema_id", "subject", "version", "is_record", "full_name", "record_name", "schema_md5"]
 
 
-def split_frames(messages: DataFrame) -> DataFrame:
+def split_frames(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
     """Rows with a non-null payload of at least 5 bytes starting with 0x00,
-    as ``topic, partition, offset, schema_id, body`` (body unchecked)."""
+    as the columns ``keep``, ``schema_id`` and ``body`` (body unchecked)."""
     value = F.col("value")
     return messages.filter(has_magic(value) & (F.length(value) >= 5)).select(
-        "topic", "partition", "offset",
+        *keep,
         frame_schema_id(value).alias("schema_id"),
         frame_body(value).alias("body"),
     )
