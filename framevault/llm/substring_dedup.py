@@ -37,9 +37,12 @@ SHALLOW = 16
 SORTED_AT_ONCE = 20_000
 
 
-def _words(data: np.ndarray, order: str = "<") -> np.ndarray:
+def _words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on, as one number."""
-    return np.lib.stride_tricks.as_strided(data, (max(len(data) - 7, 0), 8), (1, 1)).copy().view(order + "u8").ravel().astype(np.uint64)
+    words = np.empty(max(len(data) - 7, 0), np.uint64)
+    for at in range(min(8, len(words))):
+        words[at::8] = data[at : at + len(words[at::8]) * 8].view("<u8")
+    return words
 
 
 def find_runs(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,8 +89,9 @@ def string_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def deep_shallow_groups(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Rank of each string of LENGTH bytes at ``starts`` among the distinct ones, in byte order."""
-    words = _words(data, ">")
-    columns = np.stack([words[starts + at] for at in (*range(0, LENGTH - 8, 8), LENGTH - 8)], 1)
+    # Only the strings in question are read as words: there may be far more data around them.
+    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[starts]
+    columns = np.concatenate([strings[:, : LENGTH - LENGTH % 8], strings[:, LENGTH - 8 :]], 1).view(">u8").astype(np.uint64)
     order = np.lexsort([columns[:, i] for i in reversed(range(SHALLOW // 8))])
     columns = columns[order]
     new = np.ones(len(order), bool)
@@ -244,13 +248,19 @@ def drop_repeated_substrings(docs: DataFrame, text: str = "text", key: str = "do
     def repeated(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
         parts = [np.frombuffer(x["names"], np.uint32) for x in rows]
-        every = np.sort(np.concatenate([*parts, *(p[np.frombuffer(x["several"], bool)] for p, x in zip(parts, rows, strict=True))]))
-        shared = every[1:][every[1:] == every[:-1]]
-        found = [p[np.isin(p, shared)] for p in parts]
-        distinct, of = np.unique(np.concatenate(parts), return_inverse=True)
-        frequent = distinct[np.bincount(of, np.concatenate([np.frombuffer(x["runs"], np.uint32) for x in rows])) > divide_from]
+        # One sort for all blocks of the bucket, however many there are.
+        names = np.concatenate(parts)
+        order = np.argsort(names, kind="stable")
+        heads = np.flatnonzero(np.diff(names[order].astype(np.int64), prepend=-1))
+        totals = lambda column, kind: np.add.reduceat(np.concatenate([np.frombuffer(x[column], kind) for x in rows]).astype(np.int64)[order], heads)
+        holders = np.diff(heads, append=len(names))
+        shared, frequent = np.empty(len(names), bool), np.empty(len(names), bool)
+        shared[order] = np.repeat(holders + totals("several", bool) > 1, holders)
+        frequent[order] = np.repeat(totals("runs", np.uint32) > divide_from, holders)
+        ends = np.cumsum(list(map(len, parts)))[:-1]
+        found = [(p[own], often[own]) for p, own, often in zip(parts, np.split(shared, ends), np.split(frequent, ends), strict=True)]
         return _table(
-            [{"block": x["block"], "bucket": x["bucket"], "names": p.tobytes(), "frequent": np.isin(p, frequent).tobytes()} for x, p in zip(rows, found, strict=True) if len(p)],
+            [{"block": x["block"], "bucket": x["bucket"], "names": p.tobytes(), "frequent": often.tobytes()} for x, (p, often) in zip(rows, found, strict=True) if len(p)],
             names=pa.binary(), frequent=pa.binary(),
         )
 

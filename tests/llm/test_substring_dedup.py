@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
-from framevault.llm.substring_dedup import Block, Parcels, drop_repeated_substrings
+from framevault.llm.substring_dedup import Block, Parcels, deep_shallow_groups, drop_repeated_substrings
 
 PHRASE = "a phrase of thirty characters "
 
@@ -42,3 +43,13 @@ def test_a_frequent_anchor_goes_to_many_tasks():
     for frequent, least, most in ((False, 1, 1), (True, 50, 64)):
         shared = [{"bucket": int(common >> 32), "names": np.uint32(common & 0xFFFFFFFF).tobytes(), "frequent": np.array([frequent]).tobytes()}]
         assert least <= len(np.unique(Parcels(block, shared).name >> 32)) <= most
+
+
+def test_sorting_a_few_strings_leaves_the_data_around_them_alone():
+    data = np.random.default_rng(13).integers(0, 256, 1 << 22, np.uint8)
+    data[5000:5050] = data[100:150]
+    tracemalloc.start()
+    ranks = deep_shallow_groups(data, np.array([100, 3000, 5000]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ranks[0] == ranks[2] != ranks[1] and peak < 1 << 20
