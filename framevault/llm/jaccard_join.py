@@ -10,11 +10,17 @@ a common passage in common then never meet. The place of a shared shingle in bot
 orders also bounds what two sets can share, so edited copies of one text that have
 drifted too far apart are told apart without a comparison. Each meeting group is
 then joined around pivots: every member's distance to the pivot is
-measured once; those within the radius belong to the pivot's region and are
+judged once; those within the radius belong to the pivot's region and are
 linked to it, so pairs among them need no comparison. Members outside the region
 become the next pivots. They meet only the boundary of other regions: by the
 triangle inequality, members whose distances to the first pivot differ by more
 than the radius can't be close. The recursion ends when every group is one region.
+
+Shingles take more room than the text they come from, so they travel only for pairs
+that may be close. The others are told by a parity sketch, a few bits a shingle: each
+bit says whether an odd number of the set's shingles fall on it. Bits in which two
+sketches differ need a shingle that only one set has, so their number never exceeds
+the true difference, and no close pair is lost.
 """
 
 from __future__ import annotations
@@ -61,6 +67,20 @@ def shingle_sets(texts: list[str | None], words_per_shingle: int) -> Iterator[np
         yield hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each of the places, two to four a shingle, on which an odd number of ``shingles`` fall."""
+    places = 1 << max(2 * len(shingles) - 1, 63).bit_length()
+    odd = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """How many shingles at least only one of two sets has, by their sketches."""
+    a, b = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    # Places are counted modulo a power of two, so a longer sketch folds to the length of a shorter one.
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), 0)).sum())
+
+
 def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """How common the shingles of each cell are, as powers of two above chance: one byte per cell, whatever the corpus."""
 
@@ -94,33 +114,50 @@ def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, width: int, similarity: int) -> DataFrame:
-    """Size, set hash (null if empty) and meeting places of each document: its rarest shingles, as many as a set can
-    have that a set close to it lacks, and one more."""
+    """Size, set hash (null if empty), sketch and meeting places of each document: its rarest shingles, as many as a set
+    can have that a set close to it lacks, and one more."""
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, width))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = common.value
         for batch in slices(batches):
-            sizes, names, keys = [], [], []
+            sizes, names, sketches, keys = [], [], [], []
             for own in shingle_sets(batch.column(1).to_pylist(), width):
                 sizes.append(len(own))
                 names.append(np.uint64(xxh3_64_intdigest(own.tobytes())).astype(np.int64) if len(own) else None)
+                sketches.append(parity_sketch(own) if len(own) else None)
                 order = np.argsort(levels[own & np.uint64(CELLS - 1)], kind="stable")
                 keys.append(own[order[: len(own) + 1 - -(-len(own) * similarity // 100)]].view(np.int64) if len(own) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["key", "size", "set", "keys"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(sketches, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["key", "size", "set", "sketch", "keys"])
 
-    return docs.mapInArrow(profile, f"key {docs.schema['key'].dataType.simpleString()}, size long, set long, keys array<long>")
+    return docs.mapInArrow(profile, f"key {docs.schema['key'].dataType.simpleString()}, size long, set long, sketch binary, keys array<long>")
 
 
-def _distances(pairs: DataFrame, docs: DataFrame, names: DataFrame, width: int) -> DataFrame:
-    """Exact shared and total shingles of each pair ``set``, ``pivot``.
+def _bounds(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """The most shingles that each pair ``set``, ``pivot`` can share, and the fewest it then has in all, by the sketches."""
 
-    Shingles are made for the sets in question only, each from the document that ``names`` has for it."""
-    pairs = written(pairs, "pairs")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy()
+            apart = np.fromiter(map(least_difference, batch.column(3).to_pylist(), batch.column(4).to_pylist()), np.int64, len(sizes))
+            shared = (sizes - apart) // 2
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared), pa.array(sizes - shared)], ["set", "pivot", "shared", "total"])
 
-    def side(column: str, into: str) -> DataFrame:
-        asked = written(pairs.select(F.col(column).alias("set")).distinct().join(names, "set").select("key").distinct(), "asked")
-        return _shingles(docs.join(asked, "key", "left_semi"), width).select(F.col("set").alias(column), F.col("shingles").alias(into))
+    others = names.select(F.col("set").alias("pivot"), F.col("size").alias("other_size"), F.col("sketch").alias("other"))
+    sides = pairs.join(names.select("set", "size", "sketch"), "set").join(others, "pivot")
+    return sides.select("set", "pivot", F.col("size") + F.col("other_size"), "sketch", "other").mapInArrow(compare, "set long, pivot long, shared long, total long")
+
+
+def _distances(pairs: DataFrame, docs: DataFrame, names: DataFrame, width: int, similarity: int) -> DataFrame:
+    """Shared and total shingles of each pair ``set``, ``pivot``: exact if it can be close, else as near as its sketches allow.
+
+    Shingles are made for the sets in question only, each from the document that ``names`` has for it."""
+    bounds = written(_bounds(pairs, names), "bounds")
+    pairs = bounds.where(_near(similarity)).select("set", "pivot")
+    asked = written(pairs.select("set").union(pairs.select("pivot")).distinct().join(names, "set").select("key").distinct(), "asked")
+    # Rows that repeat a key give a set more than once, and sets that nobody asked for.
+    shingles = written(_shingles(docs.join(asked, "key", "left_semi"), width), "shingles")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,10 +169,13 @@ def _distances(pairs: DataFrame, docs: DataFrame, names: DataFrame, width: int)
                 total.append(len(both) - shared[-1])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.int64()), pa.array(total, pa.int64())], ["set", "pivot", "shared", "total"])
 
-    sides = pairs.join(side("set", "shingles"), "set").join(side("pivot", "others"), "pivot")
+    sides = pairs.join(shingles, "set").join(shingles.select(F.col("set").alias("pivot"), F.col("shingles").alias("others")), "pivot")
     measured = sides.select("set", "pivot", "shingles", "others").mapInArrow(measure, "set long, pivot long, shared long, total long")
-    # Rows that repeat a key give a set more than once.
-    return written(measured.distinct(), "distances")
+    return written(measured.distinct().union(bounds.where(~_near(similarity))), "distances")
+
+
+def _near(similarity: int) -> Column:
+    return 100 * F.col("shared") >= similarity * F.col("total")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -176,7 +216,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     profiles = written(_profiles(docs, width, similarity), "profiles")
-    classes = profiles.where("set is not null").groupBy("set").agg(F.min("key").alias("least"), F.first("size").alias("size"), F.first("keys").alias("keys"))
+    classes = profiles.where("set is not null").groupBy("set").agg(F.min("key").alias("least"), F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys"))
     group = Window.partitionBy("meeting")
     # Only three numbers travel for each meeting place, of which there are many.
     placed = classes.select("set", "size", F.posexplode("keys").alias("place", "meeting")).select(
@@ -189,10 +229,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     apart = first.withColumn("possible", _can_be_close("", "first.", similarity))
     meetings = written(apart.select("meeting", "set", "size", "place", F.col("first.set").alias("pivot"), "possible"), "meetings")
 
-    names = written(classes.select("set", F.col("least").alias("key")), "names")
-    measured = _distances(meetings.where("possible").select("set", "pivot").distinct(), docs, names, width)
-    near = 100 * F.col("shared") >= similarity * F.col("total")
-    links = measured.where(near).select("set", "pivot")
+    names = written(classes.select("set", F.col("least").alias("key"), "size", "sketch"), "names")
+    measured = _distances(meetings.where("possible").select("set", "pivot").distinct(), docs, names, width, similarity)
+    links = measured.where(_near(similarity)).select("set", "pivot")
     distance = (1 - F.col("shared") / F.col("total")).alias("distance")
     rest = meetings.join(measured, ["set", "pivot"], "left").select("meeting", "set", "size", "place", distance)
     roots, pivots = _components(links), 8
@@ -201,14 +240,14 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         if rest.isEmpty():
             break
         pairs = _boundary_pairs(rest, pivots, similarity)
-        more = _distances(pairs, docs, names, width).where(near).select("set", "pivot")
+        more = _distances(pairs, docs, names, width, similarity).where(_near(similarity)).select("set", "pivot")
         if not more.isEmpty():
             roots = _join_regions(roots, more)
         rest, pivots = rest.where(F.col("turn") > pivots).select("meeting", "set", "size", "place", "distance"), pivots * 8
     named = names.select("set", F.col("key").alias("least")).join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = named.groupBy("root").agg(F.min("least").alias("component"))
     found = named.join(smallest, "root").select("set", "component")
-    return profiles.drop("keys").join(found, "set", "left").select(
+    return profiles.drop("keys", "sketch").join(found, "set", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.when(F.col("set").isNull(), F.col("key")).otherwise(F.col("component")).alias("component_id")
     )
 
@@ -257,11 +296,14 @@ def _can_be_close(a: str, b: str, similarity: int) -> Column:
 
 
 def _boundary_pairs(groups: DataFrame, pivots: int, similarity: int) -> DataFrame:
-    """Pairs of the next pivots with members of other regions that the triangle inequality leaves: their distances to
-    the first pivot, if measured, differ by the radius at most."""
+    """Pairs of the next pivots with members of other regions that the triangle inequality leaves: if one is within the
+    radius of the first pivot, the other is at most the radius farther from it. Only distances within the radius are
+    sure to be exact; others may be larger than they say."""
     other = F.struct("set", "size", "place", "distance", "root", "turn").alias("next")
     chosen = groups.where(F.col("turn") <= pivots).select("meeting", other)
-    close = F.coalesce(F.abs(F.col("distance") - F.col("next.distance")) <= 1 - similarity / 100 + 1e-9, F.lit(True))
+    radius, ends = 1 - similarity / 100 + 1e-9, [F.col("distance"), F.col("next.distance")]
+    known = ends[0].isNotNull() & ends[1].isNotNull() & (F.least(*ends) <= radius)
+    close = ~known | (F.greatest(*ends) - F.least(*ends) <= radius)
     apart = groups.join(chosen, "meeting").where((F.col("turn") > F.col("next.turn")) & (F.col("root") != F.col("next.root")) & close & _can_be_close("", "next.", similarity))
     return apart.select(F.least("set", "next.set").alias("set"), F.greatest("set", "next.set").alias("pivot")).distinct()
 
