@@ -38,7 +38,7 @@ from framevault.sources.tables import table
 
 #: Cells of the sketch of shingle counts. It only sets the order of shingles: where many share a cell, documents meet
 #: more often than they need to, but no link is lost.
-CELLS, CELL_BLOCK = 1 << 20, 1 << 16
+CELLS, CELL_BLOCK = 1 << 22, 1 << 18
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
