@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,19 +182,34 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, text: str = "text", key: str
     return rows.mapInArrow(encode, f"row {rows.schema['row'].dataType.simpleString()}, token_ids array<int>").select("row.*", "token_ids")
 
 
+def spell(tokens: pa.Array, text: pa.Array) -> pa.Array:
+    """Texts of lists of ids, without the space that encoding put first; ``text`` holds what each id stands for."""
+    flat = text.take(tokens.flatten())
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(tokens), 0).to_pylist()])
+    bounds = np.frombuffer(flat.buffers()[1], np.int64, len(flat) + 1)[ends] if len(flat) else ends
+    letters = np.frombuffer(flat.buffers()[2] or b"", np.uint8)
+    starts = bounds[:-1][bounds[:-1] < bounds[1:]]
+    spaces = starts[letters[starts] == ord(" ")]
+    bounds = (bounds - np.searchsorted(spaces, bounds)).astype(np.int32)
+    raw = pa.Array.from_buffers(pa.binary(), len(tokens), [None, pa.py_buffer(bounds), pa.py_buffer(np.delete(letters, spaces))])
+    try:
+        texts = raw.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([x.decode("utf-8", "replace") for x in raw.to_pylist()], pa.string())
+    return pc.if_else(tokens.is_valid(), texts, None)
+
+
 def decode_pieces(tokens: DataFrame, pieces: Pieces, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add column ``into``: the text that each row's ids stand for, without the
     space that encoding put first. Null ids give null text, and bytes that are
     no UTF-8 give replacement characters. An existing ``into`` is replaced."""
-    sent = tokens.sparkSession.sparkContext.broadcast(pieces.text)
+    sent = tokens.sparkSession.sparkContext.broadcast(pa.array(pieces.text, pa.large_binary()))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spell = sent.value.__getitem__
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [None if x is None else b"".join(map(spell, x)).decode("utf-8", "replace").removeprefix(" ") for x in part.column(ids).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, into])
+                yield pa.RecordBatch.from_arrays([*part.columns, spell(part.column(ids), sent.value)], [*part.schema.names, into])
 
     tokens = tokens.drop(into)
     fields = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in tokens.schema)

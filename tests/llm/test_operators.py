@@ -8,6 +8,7 @@ import random
 import re
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +152,16 @@ def test_pieces_round_trip_and_equal_the_library(docs, none):
     assert piece_tokens.encode_pieces(none, pieces).count() == 0
 
 
+def test_spelling_ids_equals_joining_their_pieces():
+    # Made-up pieces: a lone byte of a longer character, an empty piece and one that begins with two spaces.
+    text = [b" ", b"", b"  a", "é".encode(), b"\xc3", b"\xa9", b"b c"]
+    lists = [[0, 6], None, [], [1, 0, 3], [2, 2], [1], [0], [4, 5], [6, 0]]
+    for rows in (lists, [*lists, [0, 4, 6], [5]]):
+        tokens = pa.array([[6], *rows], pa.list_(pa.int32())).slice(1)
+        plain = [None if x is None else b"".join(text[i] for i in x).decode("utf-8", "replace").removeprefix(" ") for x in rows]
+        assert piece_tokens.spell(tokens, pa.array(text, pa.large_binary())).to_pylist() == plain
+
+
 def test_pseudonyms(spark, none):
     # All values below are made up for the test.
     card, address, mail, phone = "4111111111111111", "10.20.30.40", "ann.7@mail.example.com", "+1 (017) 555-7713"
