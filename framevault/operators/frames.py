@@ -94,9 +94,10 @@ def _body_checker(schemas: dict[int, str] | None):
             values = batch.column("value")
             bufs = values.buffers()
             width = np.int64 if pa.types.is_large_binary(values.type) else np.int32
-            itemsize = np.dtype(width).itemsize
-            offsets = np.frombuffer(bufs[1], dtype=width, count=n + 1, offset=values.offset * itemsize) if n else []
-            data = memoryview(bufs[2]) if bufs[2] is not None else memoryview(b"")
+            # Plain bytes and numbers are faster to index than views and arrays.
+            offsets = np.frombuffer(bufs[1], width, n + 1, values.offset * np.dtype(width).itemsize).tolist() if n else [0]
+            data = bufs[2].slice(offsets[0], offsets[-1] - offsets[0]).to_pybytes() if offsets[-1] else b""
+            offsets = [x - offsets[0] for x in offsets]
             classes = []
             lengths = []
             for i in range(n):

@@ -103,6 +103,7 @@ def backfill(messages: DataFrame, registry: DataFrame, work_dir: str, minutes: i
     classified = classify_frames(spread(messages), registry, keep=COORDINATES + ["timestamp", "value"])
     # A valid message is kept as its body alone, so no payload is stored twice.
     classified = classified.withColumn("value", F.when(F.col("error_class").isNotNull(), F.col("value")))
+    classified = classified.drop("subject", "version", "full_name")
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classified.filter(F.col("error_class").isNotNull()).select(

@@ -22,7 +22,9 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +70,8 @@ def _compact_instant(ts: Column) -> Column:
     micros = F.unix_micros(ts)
     day = F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
     seconds = F.floor(F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(1_000_000)).cast("int")
-    return F.format_string(
-        "%sT%02d%02d%02dZ", F.date_format(day, "yyyyMMdd"),
-        (seconds / 3600).cast("int"), ((seconds % 3600) / 60).cast("int"), seconds % 60,
-    )
+    clock = (seconds / 3600).cast("int") * 10_000 + ((seconds % 3600) / 60).cast("int") * 100 + seconds % 60
+    return F.concat(F.date_format(day, "yyyyMMdd"), F.lit("T"), F.lpad(clock.cast("string"), 6, "0"), F.lit("Z"))
 
 
 def pad_width(shards: int) -> int:
@@ -91,9 +91,9 @@ def archive_prefix(schema_md5: Column) -> Column:
 def archive_suffix(shard: Column, shards: int, pane_index: Column, is_final: Column) -> Column:
     """``-<shard>-of-<N>-pane-<i>[-final].avro`` with zero-padded numbers."""
     width = pad_width(shards)
-    return F.format_string(
-        f"-%0{width}d-of-%0{width}d-pane-%d%s.avro",
-        shard, F.lit(shards), pane_index, F.when(is_final, F.lit("-final")).otherwise(F.lit("")),
+    return F.concat(
+        F.lit("-"), F.lpad(F.lit(shard).cast("string"), width, "0"), F.lit(f"-of-{shards:0{width}d}-pane-"),
+        F.lit(pane_index).cast("string"), F.when(F.lit(is_final), F.lit("-final")).otherwise(F.lit("")), F.lit(".avro"),
     )
 
 
@@ -179,12 +179,18 @@ class _FileWriter:
         self.rows = 0
         self.bytes = 0
 
-    def add(self, body) -> None:
-        self.block += body
-        self.block_count += 1
-        self.rows += 1
-        if self.block_count >= BLOCK_RECORDS or len(self.block) >= BLOCK_BYTES:
-            self._flush()
+    def add(self, data: memoryview, places: np.ndarray) -> None:
+        """Append bodies that follow each other in ``data``: each starts at one of ``places`` and ends at the next."""
+        first, last = 0, len(places) - 1
+        while first < last:
+            full = int(np.searchsorted(places, places[first] + BLOCK_BYTES - len(self.block)))
+            end = min(last, first + BLOCK_RECORDS - self.block_count, max(full, first + 1))
+            self.block += data[places[first]:places[end]]
+            self.block_count += end - first
+            self.rows += end - first
+            if self.block_count >= BLOCK_RECORDS or len(self.block) >= BLOCK_BYTES:
+                self._flush()
+            first = end
 
     def _flush(self) -> None:
         if not self.block_count:
@@ -217,6 +223,14 @@ class _FileWriter:
         self.fs.move(self.temp, self.final)
 
 
+def binary_places(values: pa.Array) -> tuple[np.ndarray, memoryview]:
+    """Where each value of a binary column starts in the column's bytes, with the end of the last, and these bytes."""
+    _, places, data = values.buffers()
+    width = np.dtype(np.int64 if pa.types.is_large_binary(values.type) else np.int32)
+    starts = np.frombuffer(places, width, len(values) + 1, values.offset * width.itemsize) if len(values) else np.zeros(1, width)
+    return starts.astype(np.int64), memoryview(data or b"")
+
+
 def _file_writer_task(storage: Storage, base: str, staging: str, schemas: dict[str, str],
                       interrupt_after_files: int | None = None, codec: str = "null", parts: bool = False):
     """mapInArrow function: stream sorted rows into one file per path.
@@ -245,34 +259,31 @@ def _file_writer_task(storage: Storage, base: str, staging: str, schemas: dict[s
 
         for batch in batches:
             cols = {name: batch.column(name) for name in batch.schema.names}
-            paths = cols["path"].to_pylist()
-            part_nos = cols["part"].to_pylist() if parts else [None] * len(paths)
-            bodies = cols["body"].to_pylist()
-            keys = None
-            for i, path in enumerate(paths):
-                if current is None or (path, part_nos[i]) != current_path:
+            places, data = binary_places(cols["body"])
+            # Rows are sorted, so those of one file follow each other.
+            ends = {e for k in (("path", "part") if parts else ("path",)) for e in pc.run_end_encode(cols[k]).run_ends.to_pylist()}
+            first = 0
+            for end in sorted(ends):
+                path, part = cols["path"][first].as_py(), cols["part"][first].as_py() if parts else None
+                if current is None or (path, part) != current_path:
                     if current is not None:
                         finish()
-                    if keys is None:
-                        keys = {k: cols[k].to_pylist() for k in
-                                ("record_name", "schema_md5", "dt", "window_start", "window_end", "pane_index", "is_final", "shard")}
-                    current_path = (path, part_nos[i])
+                    keys = [cols[k][first].as_py() for k in
+                            ("record_name", "schema_md5", "dt", "window_start", "window_end", "pane_index", "is_final", "shard")]
+                    current_path = (path, part)
                     if parts:
-                        target = _part_path(staging_path, path, part_nos[i])
-                        current = _FileWriter(fs, staging_path, target, schemas[keys["schema_md5"][i]], made_dirs, codec,
-                                              part_of=f"{base_path}/{path}")
+                        target = _part_path(staging_path, path, part)
+                        current = _FileWriter(fs, staging_path, target, schemas[keys[1]], made_dirs, codec, part_of=f"{base_path}/{path}")
                     else:
-                        current = _FileWriter(fs, staging_path, f"{base_path}/{path}", schemas[keys["schema_md5"][i]],
-                                              made_dirs, codec)
+                        current = _FileWriter(fs, staging_path, f"{base_path}/{path}", schemas[keys[1]], made_dirs, codec)
                     if interrupt_after_files is not None and len(done) + published >= interrupt_after_files:
                         current.stream.flush()
                         raise RuntimeError("archive write interrupted")
-                    meta = (path if parts else f"{base.rstrip('/')}/{path}", keys["record_name"][i], keys["schema_md5"][i],
-                            keys["dt"][i], keys["window_start"][i], keys["window_end"][i], keys["pane_index"][i],
-                            keys["is_final"][i], keys["shard"][i])
+                    meta = (path if parts else f"{base.rstrip('/')}/{path}", *keys)
                     if parts:
-                        meta = meta + (part_nos[i],)
-                current.add(bodies[i])
+                        meta = meta + (part,)
+                current.add(data, places[first:end + 1])
+                first = end
             if len(done) >= 256:
                 published += len(done)
                 yield _manifest_batch(done, parts)

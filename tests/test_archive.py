@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import functions as F
 
 from framevault.operators.frames import classify_frames
@@ -250,3 +252,18 @@ def test_hot_unwindowed_file_is_split_too(spark, odd):
     back = spark.read.format(AVRO).load(os.path.join(base, dest["record_name"]))
     assert back.count() == good.count()
     assert os.path.isdir(os.path.join(work, "archive")) and not [p for p in os.listdir(base) if p.startswith("_staging")]
+
+
+def test_bodies_are_appended_in_runs_and_cut_into_blocks(tmp_path, monkeypatch):
+    monkeypatch.setattr(archive_files, "BLOCK_RECORDS", 4)
+    monkeypatch.setattr(archive_files, "BLOCK_BYTES", 10)
+    bodies = [b"skipped", b"aa", b"", b"b" * 25, b"c", b"dd", b"e", b"f", b"g" * 9, b"h", b"left"]
+    places, data = archive_files.binary_places(pa.array(bodies, pa.binary()).slice(1, 9))
+    writer = archive_files._FileWriter(pafs.LocalFileSystem(), str(tmp_path), f"{tmp_path}/x.avro", '"bytes"')
+    writer.add(data, places[:2])
+    writer.add(data, places[1:])
+    writer.close()
+    with open(tmp_path / "x.avro", "rb") as file:
+        blocks = [(bytes(block), count) for _, block, count in archive_files.iter_container(file)]
+    assert writer.rows == 9
+    assert blocks == [(b"aa" + b"b" * 25, 3), (b"cddef", 4), (b"g" * 9 + b"h", 2)]
