@@ -406,18 +406,22 @@ def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: s
     """
     schemas = destination_schemas(registry)
     storage = Storage.of(records.sparkSession)
-    keyed = records.withColumn("path", archive_path(token, shards))
+    file_key = ["window_start", "schema_md5", "shard", "pane_index", "record_name", "window_end", "dt", "is_final"]
     n = int(partitions or records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = ["path", "record_name", "schema_md5", "dt", "window_start", "window_end", "pane_index", "is_final", "shard", "body"]
-    if max_rows_per_task is None:
-        shuffled = keyed.repartition(n, "path").sortWithinPartitions("path")
+
+    def write_whole(rows: DataFrame) -> DataFrame:
+        # The path is longer than most bodies, so it is added after the shuffle.
+        shuffled = rows.repartition(n, *file_key).sortWithinPartitions(*file_key).withColumn("path", archive_path(token, shards))
         return shuffled.select(*columns).mapInArrow(
             _file_writer_task(storage, base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
+
+    if max_rows_per_task is None:
+        return write_whole(records)
     # Files with more rows than one task should write are split into parts
     # written by several tasks, then joined byte-wise (headers and blocks only).
     # Rows per file, counted on the file key; the path is formatted only for
     # the aggregated rows.
-    file_key = ["record_name", "schema_md5", "window_start", "window_end", "dt", "pane_index", "is_final", "shard"]
     sizes = records.groupBy(*file_key).agg(F.count(F.lit(1)).alias("_rows"))
     # One row per hot file, and a hot file holds more than max_rows_per_task
     # rows, so this list has at most total rows / max_rows_per_task entries.
@@ -425,14 +429,10 @@ def write_archive(records: DataFrame, registry: DataFrame, base: str, staging: s
         archive_path(token, shards).alias("path"),
         F.ceil(F.col("_rows") / F.lit(max_rows_per_task)).cast("int").alias("_parts")).collect()
     if not hot_rows:
-        shuffled = keyed.repartition(n, "path").sortWithinPartitions("path")
-        return shuffled.select(*columns).mapInArrow(
-            _file_writer_task(storage, base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
+        return write_whole(records)
     hot = records.sparkSession.createDataFrame(hot_rows, "path string, _parts int")
-    marked = keyed.join(F.broadcast(hot), "path", "left")
-    direct = marked.filter(F.col("_parts").isNull()).repartition(n, "path").sortWithinPartitions("path")
-    written = direct.select(*columns).mapInArrow(
-        _file_writer_task(storage, base, staging, schemas, interrupt_after_files, codec), MANIFEST_SCHEMA)
+    marked = records.withColumn("path", archive_path(token, shards)).join(F.broadcast(hot), "path", "left")
+    written = write_whole(marked.filter(F.col("_parts").isNull()))
     spot = F.col("spot") if "spot" in records.columns else F.xxhash64("body")
     split = marked.filter(F.col("_parts").isNotNull()).withColumn("part", F.pmod(F.xxhash64(spot), F.col("_parts")).cast("int"))
     part_rows = split.repartition(n, "path", "part").sortWithinPartitions("path", "part").select(*columns, "part").mapInArrow(

@@ -34,6 +34,16 @@ def test_archive_write_has_one_payload_shuffle(spark, odd, tmp_path):
     assert plan.count("MapInArrow") == 2
 
 
+def test_archive_shuffle_leaves_out_file_paths(spark, odd, tmp_path):
+    registry = table(spark, odd, "schema_versions")
+    classified = classify_frames(table(spark, odd, "messages"), registry, keep=["topic", "partition", "offset", "timestamp"])
+    records = archiving.archive_records(classified, 60, 3)
+    plan = _plan(write_archive(records, registry, str(tmp_path / "base"), str(tmp_path / "stage"), "tok", 3))
+    # The plan reads from its last step to its first.
+    after, before = plan.split("Exchange hashpartitioning")
+    assert "events-" in after and "events-" not in before
+
+
 def test_topic_filter_reaches_the_scan(spark, odd):
     plan = _plan(log_positions.topic_scan(spark, odd))
     assert "PushedFilters: [In(topic" in plan or "PushedFilters: [IsNotNull(topic), In(topic" in plan
